@@ -142,8 +142,9 @@ def quarantine_reason(customer_id: str = "customer_id", created_at: str = "creat
 
 
 def split_quarantine(cases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split cases into rows with usable keys and quarantined rows with a reason."""
-    tagged = cases.withColumn("_reason", quarantine_reason())
-    good = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    """Split cases into rows with usable keys and quarantined rows, which keep every
+    column and add ``quarantine_reason``."""
+    tagged = cases.withColumn("quarantine_reason", quarantine_reason())
+    good = tagged.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
+    bad = tagged.where(F.col("quarantine_reason").isNotNull())
     return good, bad
