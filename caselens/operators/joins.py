@@ -100,11 +100,8 @@ def prior_contact_count(cases_with_bounds: DataFrame, history: DataFrame,
         (F.sum(F.when(~F.col("_inc"), F.col("_rank")).otherwise(0))
          - F.sum(F.when(F.col("_inc"), F.col("_rank")).otherwise(0))).alias("_points"))
 
-    multi = (points.groupBy("customer_id", "case_id").agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > 1).drop("_n"))
     by_id = Window.partitionBy("customer_id", "case_id").orderBy("created_at")
-    pairs = (points.join(multi, ["customer_id", "case_id"], "left_semi")
-             .withColumn("_next", F.lead("created_at").over(by_id))
+    pairs = (points.withColumn("_next", F.lead("created_at").over(by_id))
              .where(F.col("_next").isNotNull())
              .select("customer_id", F.col("created_at").alias("_a"), F.col("_next").alias("_b")))
     inside = (valid.alias("v").join(pairs.alias("p"),
