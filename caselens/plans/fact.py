@@ -51,8 +51,12 @@ class CaseContext:
 
 
 def case_context(sources: Sources, cohort: C.Cohort = C.CURRENT_COHORT,
-                 bucket: BucketFn = day_bucket) -> CaseContext:
+                 bucket: BucketFn = day_bucket, only_cases: DataFrame | None = None) -> CaseContext:
+    """The context joins of the cohort's cases; ``only_cases`` (a frame of case ids)
+    limits them to those cases, while the whole cases table stays their history."""
     rows = select_cohort(sources.cases, cohort)
+    if only_cases is not None:
+        rows = rows.join(only_cases.select("case_id"), "case_id", "left_semi")
     cases = representative_case_rows(rows)
     restriction = latest_restriction_asof(rows, filter_restrictions(sources.restrictions, cohort.infractions),
                                           bucket=bucket)
@@ -95,12 +99,14 @@ def derive_fact_columns(joined: DataFrame) -> DataFrame:
 
 
 def build_case_fact(sources: Sources, cohort: C.Cohort = C.CURRENT_COHORT,
-                    bucket: BucketFn = day_bucket, context: CaseContext | None = None) -> DataFrame:
+                    bucket: BucketFn = day_bucket, context: CaseContext | None = None,
+                    only_cases: DataFrame | None = None) -> DataFrame:
     """One row per case and distinct complaint: the report columns of ``FACT_COLUMNS``
     followed by every other case column, the restriction's key, detection type and
-    reason, and any extra complaint column."""
+    reason, and any extra complaint column.  ``only_cases`` limits the fact to the
+    listed case ids."""
     _check_pass_through(sources)
-    ctx = context or case_context(sources, cohort, bucket)
+    ctx = context or case_context(sources, cohort, bucket, only_cases)
     joined = (ctx.cases
               .join(ctx.restriction, "case_id", "left")
               .join(ctx.contacts, "case_id", "left")
