@@ -97,7 +97,8 @@ def prior_contact_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def case_complaint_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each current-cohort case with the complaint records reached through its links."""
-    return P.case_context(_sources(spark, sf_dir)).bridge
+    # Unstaged: the bridge reads only the case ids, so the unused restriction join is pruned.
+    return P.case_context(_sources(spark, sf_dir), stage=None).bridge
 
 
 def time_to_case_labels(spark: SparkSession, sf_dir: str) -> DataFrame:

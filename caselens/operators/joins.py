@@ -90,9 +90,11 @@ def prior_contact_count(cases_with_bounds: DataFrame, history: DataFrame,
                      & F.col("case_id").isNotNull())
               .distinct())
 
-    queries = (valid.select("case_id", "customer_id", F.col("created_at").alias("_x"), F.lit(False).alias("_inc"))
-               .unionByName(valid.select("case_id", "customer_id", F.col("restricted_at").alias("_x"),
-                                         F.lit(True).alias("_inc"))))
+    # Two rank queries per case, made from one read of the bounds.
+    bound_pair = F.array(F.struct(F.col("created_at").alias("_x"), F.lit(False).alias("_inc")),
+                         F.struct(F.col("restricted_at").alias("_x"), F.lit(True).alias("_inc")))
+    queries = valid.select("case_id", "customer_id", F.explode(bound_pair).alias("_e")).select(
+        "case_id", "customer_id", "_e._x", "_e._inc")
     ranks = count_before(queries, points, query_key=F.col("customer_id"), query_time=F.col("_x"),
                          inclusive=F.col("_inc"), point_key=F.col("customer_id"),
                          point_time=F.col("created_at"), bucket=bucket)

@@ -1,13 +1,16 @@
 """The case fact and the prior-year cohort.
 
-``build_case_fact`` is one lazy plan: cohort selection, the three context joins,
-the derived report columns and a final distinct.  Reports read it back from a
-stored snapshot (``caselens.sources.sinks.materialize_fact``) or, for one-off
-queries, run over the lazy plan directly.
+``build_case_fact`` is cohort selection, the three context joins, the derived
+report columns and a final distinct.  The per-case rows with their restriction
+are stored once on the way (see ``case_context``); the rest is one lazy plan.
+Reports read the fact back from a stored snapshot
+(``caselens.sources.sinks.materialize_fact``) or, for one-off queries, run over
+the lazy plan directly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +26,7 @@ from caselens.operators.joins import (
     representative_case_rows,
 )
 from caselens.operators.temporal import BucketFn, day_bucket
+from caselens.sources import sinks
 from caselens.sources.tables import Sources
 
 # Columns of the fact in report order; extra case and complaint columns follow.
@@ -39,29 +43,46 @@ class FactSchemaError(ValueError):
     """An extra source column would overwrite another column of the fact."""
 
 
+Stager = Callable[[DataFrame], DataFrame]
+
+
+def stage_case_rows(cases: DataFrame) -> DataFrame:
+    """Default stager: store the per-case rows below the session's shared folder."""
+    return sinks.stage_table(cases, "case_context")
+
+
 @dataclass(frozen=True)
 class CaseContext:
     """The intermediate results of the fact, for jobs that report on one of them."""
 
     cohort_rows: DataFrame
-    cases: DataFrame          # one representative row per case_id
+    cases: DataFrame          # one row per case_id: representative case row, then its restriction columns
     restriction: DataFrame    # latest in-scope restriction per case_id
     contacts: DataFrame       # prior contacts per case_id
     bridge: DataFrame         # case to complaint rows
 
 
 def case_context(sources: Sources, cohort: C.Cohort = C.CURRENT_COHORT,
-                 bucket: BucketFn = day_bucket, only_cases: DataFrame | None = None) -> CaseContext:
+                 bucket: BucketFn = day_bucket, only_cases: DataFrame | None = None,
+                 stage: Stager | None = stage_case_rows) -> CaseContext:
     """The context joins of the cohort's cases; ``only_cases`` (a frame of case ids)
-    limits them to those cases, while the whole cases table stays their history."""
+    limits them to those cases, while the whole cases table stays their history.
+
+    The per-case rows (representative row joined to its restriction) feed the contact
+    count, the complaint bridge and the fact, and the contact count reads them several
+    times; ``stage`` stores them once so none of those branches repeats the cohort
+    scans and the as-of sweep.  ``stage=None`` keeps everything one lazy plan.
+    """
     rows = select_cohort(sources.cases, cohort)
     if only_cases is not None:
         rows = rows.join(only_cases.select("case_id"), "case_id", "left_semi")
-    cases = representative_case_rows(rows)
-    restriction = latest_restriction_asof(rows, filter_restrictions(sources.restrictions, cohort.infractions),
-                                          bucket=bucket)
-    bounds = cases.select("case_id", "customer_id", "created_at").join(
-        restriction.select("case_id", "restricted_at"), "case_id", "left")
+    found = latest_restriction_asof(rows, filter_restrictions(sources.restrictions, cohort.infractions),
+                                    bucket=bucket)
+    cases = representative_case_rows(rows).join(found, "case_id", "left")
+    if stage is not None:
+        cases = stage(cases)
+    restriction = cases.select(*found.columns)
+    bounds = cases.select("case_id", "customer_id", "created_at", "restricted_at")
     contacts = prior_contact_count(bounds, sources.cases, bucket=bucket)
     bridge = case_complaint_bridge(cases.select("case_id"), sources.case_links, sources.complaints)
     return CaseContext(rows, cases, restriction, contacts, bridge)
@@ -108,7 +129,6 @@ def build_case_fact(sources: Sources, cohort: C.Cohort = C.CURRENT_COHORT,
     _check_pass_through(sources)
     ctx = context or case_context(sources, cohort, bucket, only_cases)
     joined = (ctx.cases
-              .join(ctx.restriction, "case_id", "left")
               .join(ctx.contacts, "case_id", "left")
               .join(ctx.bridge, "case_id", "left")
               .drop("external_id"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caselens import config as C
+from caselens.session import run_folder
 
 EXPIRY_SCHEMA = T.StructType([
     T.StructField("built_at", T.TimestampNTZType(), False),
@@ -91,6 +92,20 @@ def write_table(df: DataFrame, root: str, as_of: dt.datetime) -> str:
     return path
 
 
+def stage_table(df: DataFrame, kind: str) -> DataFrame:
+    """Write an intermediate result once as Parquet in a new folder below the session's
+    shared folder and return a frame reading it back.
+
+    A step whose result feeds several later branches would otherwise be recomputed,
+    with its whole lineage and every scan of the large tables, once per branch.  Read
+    back, it is a plain scan with column pruning, and a lost executor only repeats the
+    work done since the write.
+    """
+    path = run_folder(df.sparkSession, f"stage/{kind}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def refresh_stamp(as_of: dt.datetime) -> str:
     """Refresh stamp shown with the reports: dd/MM/yyyy HH:mm."""
     return as_of.strftime("%d/%m/%Y %H:%M")
