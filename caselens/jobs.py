@@ -39,8 +39,16 @@ def _sources(spark: SparkSession, sf_dir: str) -> T.Sources:
     return T.read_sources(spark, sf_dir)
 
 
-def _fact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return P.report_columns(P.build_case_fact(_sources(spark, sf_dir)))
+def _fact(spark: SparkSession, sf_dir: str, staged: bool = True) -> DataFrame:
+    """The case fact as a plan over the sources.
+
+    Jobs that read no restriction or contact column pass ``staged=False``: their
+    plan is left lazy, so Spark prunes the as-of and contact steps altogether instead
+    of storing the per-case rows first.
+    """
+    src = _sources(spark, sf_dir)
+    ctx = None if staged else P.case_context(src, stage=None)
+    return P.report_columns(P.build_case_fact(src, context=ctx))
 
 
 def _base(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -198,12 +206,12 @@ def cases_by_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cases_by_subtype(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly cases by subtype."""
-    return M.cases_by_subtype(_fact(spark, sf_dir))
+    return M.cases_by_subtype(_fact(spark, sf_dir, staged=False))
 
 
 def cases_by_verdict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly cases by verdict class."""
-    return M.cases_by_verdict(_fact(spark, sf_dir))
+    return M.cases_by_verdict(_fact(spark, sf_dir, staged=False))
 
 
 def cases_by_sla_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -213,7 +221,7 @@ def cases_by_sla_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cases_by_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cases by raw status text."""
-    return M.cases_by_status(_fact(spark, sf_dir))
+    return M.cases_by_status(_fact(spark, sf_dir, staged=False))
 
 
 def cases_by_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -303,7 +311,7 @@ def sla_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def verdict_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly verdict series, zero-filled."""
-    return S.verdict_series(M.cases_by_verdict(_fact(spark, sf_dir)))
+    return S.verdict_series(M.cases_by_verdict(_fact(spark, sf_dir, staged=False)))
 
 
 def baseline_monthly_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -313,12 +321,12 @@ def baseline_monthly_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def verdict_monthly_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly total and analysed cases."""
-    return S.verdict_monthly_totals(M.cases_by_verdict(_fact(spark, sf_dir)))
+    return S.verdict_monthly_totals(M.cases_by_verdict(_fact(spark, sf_dir, staged=False)))
 
 
 def status_detail_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inconclusive, cancelled and unregulated case counts."""
-    return K.status_detail_kpis(M.cases_by_status(_fact(spark, sf_dir)))
+    return K.status_detail_kpis(M.cases_by_status(_fact(spark, sf_dir, staged=False)))
 
 
 def case_kpis(spark: SparkSession, sf_dir: str, quarter: int | None = None, month: int | None = None) -> DataFrame:
@@ -330,19 +338,19 @@ def case_kpis(spark: SparkSession, sf_dir: str, quarter: int | None = None, mont
 def verdict_kpis(spark: SparkSession, sf_dir: str, quarter: int | None = None,
                  month: int | None = None) -> DataFrame:
     """Regulator headline counts and shares for the chosen months (all by default)."""
-    fact = _fact(spark, sf_dir)
+    fact = _fact(spark, sf_dir, staged=False)
     return K.verdict_kpis(M.cases_by_verdict(fact), K.status_detail_kpis(M.cases_by_status(fact)),
                           C.select_months(quarter, month))
 
 
 def verdict_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly split of analysed cases."""
-    return K.verdict_mix(M.cases_by_verdict(_fact(spark, sf_dir)))
+    return K.verdict_mix(M.cases_by_verdict(_fact(spark, sf_dir, staged=False)))
 
 
 def analysis_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly analysed and not-analysed cases and shares."""
-    return K.analysis_coverage(M.cases_by_verdict(_fact(spark, sf_dir)))
+    return K.analysis_coverage(M.cases_by_verdict(_fact(spark, sf_dir, staged=False)))
 
 
 def topic_share(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -359,7 +367,8 @@ def prior_contact_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upheld_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upheld rate of the current and the baseline period."""
-    return K.upheld_rate(M.cases_by_verdict(_fact(spark, sf_dir)), M.baseline_totals(_base(spark, sf_dir)))
+    return K.upheld_rate(M.cases_by_verdict(_fact(spark, sf_dir, staged=False)),
+                         M.baseline_totals(_base(spark, sf_dir)))
 
 
 def year_over_year_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -382,7 +391,7 @@ def list_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_subtypes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fifteen subtypes with the most cases over January to May."""
-    return S.top_labels(M.cases_by_subtype(_fact(spark, sf_dir)), "subtype")
+    return S.top_labels(M.cases_by_subtype(_fact(spark, sf_dir, staged=False)), "subtype")
 
 
 def rules_ranked_by_period(spark: SparkSession, sf_dir: str, quarter: int | None = None,

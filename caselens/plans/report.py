@@ -1,16 +1,19 @@
 """The complete report: every dataset derived from one fact and one prior-year cohort.
 
-``report_datasets`` returns lazy DataFrames keyed by dataset name.  The
-intermediate aggregates (counts per verdict, per resolution and card, ...) are
-built once and shared by the datasets that need them, so one Spark query plan
-per dataset reuses the same small aggregates.  ``report_refresh`` is the
-scheduled job: store the fact once, read it back, and export every dataset
-together.
+``report_datasets`` returns DataFrames keyed by dataset name.  The first-level
+aggregates (counts per verdict, per resolution and card, ..., and the two capped
+lists) are built once and shared by the datasets derived from them.  Lazily,
+each dataset run on its own recomputes the aggregates it uses from the fact, so
+``stage`` can store each of them first and the derived datasets then read a few
+small tables.  ``report_refresh`` is the scheduled job: store the fact once and
+export every dataset in one Spark job, within which each shared aggregate is
+computed once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,22 +44,30 @@ class ReportOptions:
         return C.select_months(self.quarter, self.month)
 
 
-def report_datasets(fact: DataFrame, base: DataFrame, options: ReportOptions = ReportOptions()) -> dict[str, DataFrame]:
-    """Every report dataset over a case fact and a prior-year cohort."""
-    by_res_card = M.cases_by_resolution_card(fact)
-    by_inf = M.cases_by_infraction(fact)
-    by_rule = M.cases_by_rule(fact)
-    by_sub = M.cases_by_subtype(fact)
-    by_verdict = M.cases_by_verdict(fact)
-    by_bands = M.cases_by_sla_bands(fact)
-    by_status = M.cases_by_status(fact)
+def report_datasets(fact: DataFrame, base: DataFrame, options: ReportOptions = ReportOptions(),
+                    stage: Callable[[DataFrame, str], DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Every report dataset over a case fact and a prior-year cohort.
+
+    ``stage(df, name)``, when given, stores each first-level aggregate and returns a
+    frame reading it back; without it every dataset is a lazy plan over the fact.
+    """
+    def shared(df: DataFrame, name: str) -> DataFrame:
+        return stage(df, name) if stage is not None else df
+
+    by_res_card = shared(M.cases_by_resolution_card(fact), "cases_by_resolution_card")
+    by_inf = shared(M.cases_by_infraction(fact), "cases_by_infraction")
+    by_rule = shared(M.cases_by_rule(fact), "cases_by_rule")
+    by_sub = shared(M.cases_by_subtype(fact), "cases_by_subtype")
+    by_verdict = shared(M.cases_by_verdict(fact), "cases_by_verdict")
+    by_bands = shared(M.cases_by_sla_bands(fact), "cases_by_sla_bands")
+    by_status = shared(M.cases_by_status(fact), "cases_by_status")
     topics = M.tag_topics(fact)
-    by_topic = M.cases_by_topic(topics)
-    by_prior = M.cases_by_prior_contact(fact)
-    base_by_verdict = M.baseline_by_verdict(base)
-    base_totals = M.baseline_totals(base)
-    messages = M.latest_messages(fact)
-    improvements = M.latest_improvements(fact)
+    by_topic = shared(M.cases_by_topic(topics), "cases_by_topic")
+    by_prior = shared(M.cases_by_prior_contact(fact), "cases_by_prior_contact")
+    base_by_verdict = shared(M.baseline_by_verdict(base), "baseline_by_verdict")
+    base_totals = shared(M.baseline_totals(base), "baseline_totals")
+    messages = shared(M.latest_messages(fact), "latest_messages")
+    improvements = shared(M.latest_improvements(fact), "latest_improvements")
     res_series = S.resolution_series(by_res_card)
     rules = S.dense_month_series(by_rule, "rule_name")
     top_inf = S.infraction_top_series(by_inf)

@@ -41,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")

@@ -112,9 +112,13 @@ def refresh_stamp(as_of: dt.datetime) -> str:
 
 
 def export_report(datasets: dict[str, DataFrame], root: str, as_of: dt.datetime) -> DataFrame:
-    """Write every dataset as JSON (NULL fields kept) into one run folder, then publish
-    the run with a manifest of (dataset, rows, refreshed).
+    """Write every dataset as JSON lines (NULL fields kept) into one run folder, then
+    publish the run with a manifest of (dataset, rows, refreshed).
 
+    All datasets are written by one Spark job: each row becomes (dataset, JSON text)
+    and the union is written partitioned by dataset, so dataset ``x`` lands in
+    ``runs/<run>/dataset=x``.  The datasets' independent stages run side by side, and
+    an aggregate shared by several datasets is computed once within the job.
     Readers take the latest manifest below ``root``/published, so all datasets of a
     run become visible together.  Returns the manifest.
     """
@@ -124,12 +128,23 @@ def export_report(datasets: dict[str, DataFrame], root: str, as_of: dt.datetime)
     root = root.rstrip("/")
     run_id = _stamp(as_of)
     stamp = refresh_stamp(as_of)
-    rows = []
+    path = f"{root}/runs/{run_id}"
+    lines = None
     for name, df in datasets.items():
-        path = f"{root}/runs/{run_id}/{name}"
-        df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
-        rows.append((name, spark.read.schema(df.schema).json(path).count(), stamp))
-    manifest = spark.createDataFrame(rows, "dataset string, rows bigint, refreshed string")
+        line = df.select(F.lit(name).alias("dataset"),
+                         F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+                                   {"ignoreNullFields": "false"}).alias("value"))
+        lines = line if lines is None else lines.unionByName(line)
+    lines.write.mode("errorifexists").partitionBy("dataset").text(path)
+    written = spark.read.text(path).groupBy("dataset").count()
+    names = spark.createDataFrame([(n,) for n in datasets], "dataset string")
+    manifest = (names.join(written, "dataset", "left")
+                .select("dataset", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows"),
+                        F.lit(stamp).alias("refreshed")))
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/published/{run_id}")
     return spark.read.schema("dataset string, rows bigint, refreshed string").json(f"{root}/published/{run_id}")
 
+
+def dataset_path(run_path: str, name: str) -> str:
+    """Folder of one dataset inside an export run folder."""
+    return f"{run_path.rstrip('/')}/dataset={name}"

@@ -38,3 +38,19 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     assert "EqualTo(case_type,cc-commerce)" in plan and "In(subtype, [" in plan
     assert ("ReadSchema: struct<case_id:string,created_at:timestamp_ntz,case_type:string,channel:string,"
             "subtype:string,routing:string,reason:string>") in plan
+
+
+def test_contact_count_reads_cases_a_bounded_number_of_times(spark, data_dir):
+    # The per-case rows are stored once, so the count's branches scan the stored
+    # rows, not the cohort selection and the as-of sweep again.
+    from caselens.plans.fact import case_context
+    ctx = case_context(read_sources(spark, f"{data_dir}/sf0.001"))
+    plan = plan_text(ctx.contacts)
+    assert plan.count("cases.parquet") <= 4
+    assert plan.count("restrictions.parquet") == 0
+
+
+def test_verdict_counts_skip_the_sweeps(spark, data_dir):
+    from caselens import jobs
+    plan = jobs.cases_by_verdict(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "_best" not in plan and "_rank" not in plan and "restrictions.parquet" not in plan

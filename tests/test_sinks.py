@@ -40,8 +40,9 @@ def test_export_keeps_nulls_and_stamps(spark):
     assert manifest["a"].rows == 1 and manifest["b"].rows == 0
     assert manifest["a"].refreshed == "04/03/2026 05:06"
     run = os.listdir(f"{root}/runs")[0]
-    lines = [json.loads(line) for f in os.listdir(f"{root}/runs/{run}/a") if f.endswith(".json")
-             for line in open(f"{root}/runs/{run}/a/{f}")]
+    folder = sinks.dataset_path(f"{root}/runs/{run}", "a")
+    lines = [json.loads(line) for f in os.listdir(folder) if f.startswith("part-")
+             for line in open(f"{folder}/{f}")]
     assert lines == [{"x": 1, "y": None}]
 
 
