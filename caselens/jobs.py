@@ -445,4 +445,4 @@ def report_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def complaint_verdict_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running monthly verdict counts of complaints read as a stream, each id at its latest record."""
     return complaint_verdict_counts(spark, f"{sf_dir.rstrip('/')}/complaints.parquet",
-                                    f"{_root(spark)}/streams/complaint_verdicts")
+                                    f"{_root(spark)}/streams/complaint_latest_records")

@@ -2,95 +2,60 @@
 
 Complaint records arrive over time, and a complaint id can arrive again with a
 later record (a new status).  Each id must count once, at its latest record.
-The stream keeps, per external id, the latest record seen so far in Spark's
-state store (``applyInPandasWithState``) and emits count changes: -1 for the
-(month, verdict) cell the id leaves and +1 for the cell it enters.  A streaming
-aggregation sums the changes per cell.  Exact repeated records change nothing.
-
-The checkpoint holds the source offsets and both operators' state, so a
-restarted query resumes where it stopped without counting anything twice.  The
-complete result of each micro-batch is written to a new folder and published
-with a commit record, so a reader never sees a half-written result.
+
+The stream's one stateful operator is a streaming aggregation keeping, per
+external id, the greatest record seen so far (``max`` over a struct ordered by
+receipt time, NULL oldest, then status) in Spark's state store.  Every
+micro-batch hands the complete per-id table to ``foreachBatch``, which counts
+ids per (month, verdict) cell with a built-in aggregate (partial counts before
+the shuffle) and publishes the result.  Nothing runs in Python per record, and
+exact repeated records change nothing.
+
+The checkpoint holds the source offsets and the per-id state, so a restarted
+query resumes where it stopped without counting anything twice.  The complete
+result of each micro-batch is written to a new folder and published with a
+commit record, so a reader never sees a half-written result.
 """
 
 from __future__ import annotations
 
 import hashlib
-import sys
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from caselens.functions.columns import verdict_class
 
-# The per-group function runs in Python workers; ship it by value so executors
-# need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STATE = "has_ts int, ts long, has_status int, status string, month int, verdict string"
-_DELTAS = "month int, verdict string, delta long"
 _RESULT = "month int, verdict string, complaints long"
 
 
-def _rank(row) -> tuple:
-    return (row[0], row[1], row[2], row[3])
-
-
-def latest_record_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per complaint id: keep the latest record (NULL time oldest) and emit cell changes."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    has_ts = pdf["received_us"].notna()
-    has_status = pdf["status"].notna()
-    cand = pd.DataFrame({
-        "has_ts": has_ts.astype("int64"),
-        "ts": pdf["received_us"].fillna(0).astype("int64"),
-        "has_status": has_status.astype("int64"),
-        "status": pdf["status"].fillna(""),
-        "month": pdf["month"],
-        "verdict": pdf["verdict"],
-    }).sort_values(["has_ts", "ts", "has_status", "status"], kind="mergesort")
-    best = cand.iloc[-1]
-    new = (int(best["has_ts"]), int(best["ts"]), int(best["has_status"]), str(best["status"]),
-           None if pd.isna(best["month"]) else int(best["month"]), str(best["verdict"]))
-    old = state.get if state.exists else None
-    if old is not None and _rank(old) >= _rank(new):
-        return
-    months, verdicts, deltas = [], [], []
-    if old is not None:
-        months.append(old[4])
-        verdicts.append(old[5])
-        deltas.append(-1)
-    months.append(new[4])
-    verdicts.append(new[5])
-    deltas.append(1)
-    state.update(new)
-    yield pd.DataFrame({"month": pd.array(months, dtype="Int32"), "verdict": verdicts,
-                        "delta": pd.array(deltas, dtype="int64")})
-
-
-def verdict_count_stream(records: DataFrame) -> DataFrame:
-    """Streaming (month, verdict, complaints) counts of a stream of complaint records."""
-    prepared = records.select(
+def latest_per_complaint(records: DataFrame) -> DataFrame:
+    """Per external id, the cell (month of receipt, verdict) of its latest record.
+
+    Works on a batch or a streaming frame.  Records are ordered by receipt time with
+    NULL oldest, then by status with NULL lowest; month and verdict follow from those
+    two, so records tied on them fall in the same cell.
+    """
+    ranked = records.select(
         "external_id",
-        F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_us"),
-        "status",
-        F.month("received_at").alias("month"),
-        verdict_class("status").alias("verdict"))
-    changes = prepared.groupBy("external_id").applyInPandasWithState(
-        latest_record_changes, _DELTAS, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return changes.groupBy("month", "verdict").agg(F.sum("delta").cast("long").alias("complaints"))
+        F.struct(F.col("received_at").isNotNull().alias("has_time"), F.col("received_at").alias("time"),
+                 F.col("status").isNotNull().alias("has_status"), F.col("status").alias("status"),
+                 F.month("received_at").alias("month"), verdict_class("status").alias("verdict")).alias("_r"))
+    latest = ranked.groupBy("external_id").agg(F.max("_r").alias("_r"))
+    return latest.select("external_id", F.col("_r.month").alias("month"), F.col("_r.verdict").alias("verdict"))
+
+
+def verdict_counts(latest: DataFrame) -> DataFrame:
+    """(month, verdict, complaints) counts of a per-id latest-cell table."""
+    return latest.groupBy("month", "verdict").agg(F.count(F.lit(1)).alias("complaints"))
 
 
 def _publisher(out: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def publish(latest: DataFrame, batch_id: int) -> None:
+        spark = latest.sparkSession
         data = f"{out}/results/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        batch.write.mode("errorifexists").parquet(data)
+        verdict_counts(latest).write.mode("errorifexists").parquet(data)
         marker = spark.createDataFrame([(int(batch_id), data)], "batch_id long, path string")
         marker.coalesce(1).write.mode("errorifexists").json(f"{out}/commits/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
     return publish
@@ -116,7 +81,7 @@ def complaint_verdict_counts(spark: SparkSession, source: str, checkpoint_root:
     schema = spark.read.parquet(source).schema
     records = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
                .parquet(stream_path(source)))
-    query = (verdict_count_stream(records).writeStream.outputMode("complete")
+    query = (latest_per_complaint(records).writeStream.outputMode("complete")
              .option("checkpointLocation", f"{out}/checkpoint")
              .foreachBatch(_publisher(out))
              .trigger(availableNow=True)
