@@ -113,11 +113,9 @@ def time_to_case_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long after the latest restriction each current-cohort case was opened."""
     from caselens.functions.columns import elapsed_label
 
-    ctx = P.case_context(_sources(spark, sf_dir))
-    return (ctx.cases.select("case_id", "created_at")
-            .join(ctx.restriction.select("case_id", "restricted_at"), "case_id", "left")
-            .select("case_id", elapsed_label("created_at", "restricted_at", missing=C.OTHER_LABEL)
-                    .alias("time_to_case")))
+    cases = P.case_context(_sources(spark, sf_dir)).cases
+    return cases.select("case_id", elapsed_label("created_at", "restricted_at", missing=C.OTHER_LABEL)
+                        .alias("time_to_case"))
 
 
 def hot_seller_contact_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -429,11 +427,11 @@ def message_page(spark: SparkSession, sf_dir: str, query: str | None = None, pag
 def report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every report dataset as JSON with the refresh stamp; returns the manifest.
 
-    The fact and the prior-year cohort are checkpointed into the shared folder
+    The fact and the prior-year cohort are written once below the shared folder
     first, so the many datasets read them instead of recomputing their joins.
     """
-    fact = _fact(spark, sf_dir).checkpoint()
-    base = _base(spark, sf_dir).checkpoint()
+    fact = sinks.stage_table(_fact(spark, sf_dir), "report_fact")
+    base = sinks.stage_table(_base(spark, sf_dir), "report_baseline")
     return sinks.export_report(R.report_datasets(fact, base), f"{_root(spark)}/exports", run_time())
 
 
