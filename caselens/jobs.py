@@ -27,7 +27,7 @@ from caselens.plans import report as R
 from caselens.session import shared_dir
 from caselens.sources import sinks
 from caselens.sources import tables as T
-from caselens.streaming.verdicts import complaint_verdict_counts
+from caselens.streaming.verdicts import complaint_verdict_counts, latest_per_complaint
 
 
 def run_time() -> dt.datetime:
@@ -444,3 +444,10 @@ def complaint_verdict_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running monthly verdict counts of complaints read as a stream, each id at its latest record."""
     return complaint_verdict_counts(spark, f"{sf_dir.rstrip('/')}/complaints.parquet",
                                     f"{_root(spark)}/streams/complaint_latest_records")
+
+
+def complaint_latest_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each complaint id with the month and verdict of its latest record: the per-id
+    state the verdict stream keeps, computed over the whole table in one batch, so
+    the stream's counts can be checked cell by cell."""
+    return latest_per_complaint(_sources(spark, sf_dir).complaints)
