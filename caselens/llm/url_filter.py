@@ -58,6 +58,9 @@ https://www.string-quartet.example.com/en/15?page=2
 http://blog.lighthouse-keeper.example.org/de/648
 https://notation.example.net/en/492
 https://www.tender-plants.example.com/fr/857
+http://clothes-mending.example.org/en/290
+https://www.old-churches.example.net/es/518/
+https://blog.sandy-beaches.example.com/en/74
 """.split()
 BLOCKED_URLS = """
 https://www.casino-royal.example.com/en/12
