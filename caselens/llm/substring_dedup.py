@@ -91,13 +91,20 @@ def _repeated(letters: DataFrame, buckets: int, dtype: str) -> DataFrame:
             yield from answer(rows)
 
     def answer(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        load = lambda *names: [np.frombuffer(b"".join(r[x] for x in names), dtype) for r in rows]
-        anchors = np.unique(np.concatenate(load("h0", "h1")))
-        own = [h[np.isin(h, anchors)] for h in load("h0", "h1", "h2", "h3")]
-        value, count = np.unique(np.concatenate(own), return_counts=True)
-        hits = np.union1d(value[count > 1], np.concatenate([h[np.isin(h, anchors)] for h in load("h1", "h3")]))
-        found = [(r["g"], h[np.isin(h, hits)]) for r, h in zip(rows, own)]
-        found = [(g, h.tobytes()) for g, h in found if len(h)]
+        lists = [r[f"h{i}"] for r in rows for i in range(4)]
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // np.dtype(dtype).itemsize
+        flat = np.frombuffer(b"".join(lists), dtype)
+        order = np.argsort(flat, kind="stable")
+        ranked = flat[order]
+        starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+        length = np.diff(np.append(starts, len(flat)))
+        anchor = np.logical_or.reduceat(np.repeat(np.tile([True, True, False, False], len(rows)), sizes)[order], starts)
+        several = np.logical_or.reduceat(np.repeat(np.tile([False, True, False, True], len(rows)), sizes)[order], starts)
+        hit = np.empty(len(flat), bool)
+        hit[order] = np.repeat(anchor & (several | (length > 1)), length)
+        ends = np.cumsum(sizes.reshape(-1, 4).sum(axis=1)).tolist()
+        found = [(r["g"], flat[a:b][hit[a:b]].tobytes()) for r, a, b in zip(rows, [0, *ends], ends)]
+        found = [(g, h) for g, h in found if h]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array([g for g, _ in found], pa.int64()), pa.array([rows[0]["bucket"]] * len(found), pa.int64()),
                                               pa.array([h for _, h in found], pa.binary())], ["g", "bucket", "hits"])
