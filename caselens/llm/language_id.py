@@ -97,7 +97,7 @@ class LanguageScorer:
             self.known.clear()
         while len(self.known) + len(words) > len(self.rows):
             self.rows = np.concatenate([self.rows, np.empty_like(self.rows)])
-        for word in words - self.known.keys():
+        for word in [w for w in words if w not in self.known]:
             self.rows[len(self.known)] = self.word(word)
             self.known[word] = len(self.known)
 
