@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 60
-MAX_PIECE = 8
+MAX_PIECE = 5
 PART_LETTERS = 30
 KNOWN_WORDS = 400_000
 _ROUNDS = 3
