@@ -111,6 +111,7 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...], most: int = 3, id_co
     again in fewer parts, and the last ones are rounded (``land``).  Draws depend on the ids and sources only,
     so reruns agree.  Rows that share id, source and size are interchangeable.
     """
+    part_units = max(4, part_units)  # fewer would not shrink from pass to pass
     units = stage(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                               F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-units")
     by_name = Window.orderBy(F.col("source").asc_nulls_last())  # one row per source
