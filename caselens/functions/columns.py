@@ -193,8 +193,8 @@ def percent_half_even(n: Column | str, d: Column | str, on_zero: float | None =
 def percent_change(current: Column | str, base: Column | str) -> Column:
     """Relative change as text: '+20.0%', '-5.3%', or 'n/d' when the base is 0."""
     c, b = _col(current), _col(base)
-    v = F.round(F.try_divide(c - b, b) * 100, 1)
-    sign = F.when(c >= b, F.lit("+")).otherwise(F.lit(""))
+    v = F.round(F.try_divide(c - b, b) * 100, 1) + F.lit(0.0)  # no negative zero
+    sign = F.when(v >= 0, F.lit("+")).otherwise(F.lit(""))
     return (F.when((b == 0) | b.isNull(), F.lit("n/d"))
             .otherwise(F.concat(sign, F.format_string("%.1f", v), F.lit("%"))))
 
@@ -215,4 +215,4 @@ def direction(current: Column | str, base: Column | str) -> Column:
 
 def is_ascii_digits(c: Column | str) -> Column:
     """True for a non-empty string made only of the digits 0-9."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")

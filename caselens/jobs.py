@@ -20,6 +20,7 @@ from caselens.operators import kpis as K
 from caselens.operators import metrics as M
 from caselens.operators import series as S
 from caselens.operators.filters import filter_restrictions, search_messages, select_cohort, slice_series
+from caselens.operators.joins import case_complaint_bridge as bridge_cases
 from caselens.operators.joins import clean_links
 from caselens.operators.lists import message_page as page_of_messages
 from caselens.plans import fact as P
@@ -106,7 +107,8 @@ def prior_contact_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 def case_complaint_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each current-cohort case with the complaint records reached through its links."""
     # Unstaged: the bridge reads only the case ids, so the unused restriction join is pruned.
-    return P.case_context(_sources(spark, sf_dir), stage=None).bridge
+    src = _sources(spark, sf_dir)
+    return bridge_cases(P.case_context(src, stage=None).cases.select("case_id"), src.case_links, src.complaints)
 
 
 def time_to_case_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -182,7 +184,7 @@ def prior_contact_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def complaint_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keyword topics of each fact row's complaint text."""
-    return M.tag_topics(_fact(spark, sf_dir))
+    return M.tag_topics(_fact(spark, sf_dir, staged=False))
 
 
 # --- report aggregates ------------------------------------------------------------
@@ -224,7 +226,7 @@ def cases_by_status(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cases_by_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ranked cases per complaint topic."""
-    return M.cases_by_topic(M.tag_topics(_fact(spark, sf_dir)))
+    return M.cases_by_topic(M.tag_topics(_fact(spark, sf_dir, staged=False)))
 
 
 def cases_by_prior_contact(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -254,17 +256,17 @@ def baseline_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latest_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 200 newest complaint messages."""
-    return M.latest_messages(_fact(spark, sf_dir))
+    return M.latest_messages(_fact(spark, sf_dir, staged=False))
 
 
 def latest_improvements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 100 newest improvement notes."""
-    return M.latest_improvements(_fact(spark, sf_dir))
+    return M.latest_improvements(_fact(spark, sf_dir, staged=False))
 
 
 def approx_cases_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate distinct cases per month and verdict."""
-    return M.approx_cases_by_verdict(_fact(spark, sf_dir))
+    return M.approx_cases_by_verdict(_fact(spark, sf_dir, staged=False))
 
 
 # --- series, KPIs and comparisons ------------------------------------------------
@@ -414,12 +416,12 @@ def series_slice(spark: SparkSession, sf_dir: str, label: str | None = None) ->
 
 def message_search(spark: SparkSession, sf_dir: str, query: str | None = None) -> DataFrame:
     """Listed messages matching a query (all when empty)."""
-    return search_messages(M.latest_messages(_fact(spark, sf_dir)), query)
+    return search_messages(M.latest_messages(_fact(spark, sf_dir, staged=False)), query)
 
 
 def message_page(spark: SparkSession, sf_dir: str, query: str | None = None, page: int = 1) -> DataFrame:
     """One page of the searched message list."""
-    return page_of_messages(M.latest_messages(_fact(spark, sf_dir)), query, page)
+    return page_of_messages(M.latest_messages(_fact(spark, sf_dir, staged=False)), query, page)
 
 
 # --- scheduled refresh, export and streaming ------------------------------------

@@ -124,8 +124,9 @@ def clean_links(case_links: DataFrame) -> DataFrame:
     return case_links.select("case_id", first_external_id("external_ids").alias("external_id"))
 
 
-def case_complaint_bridge(case_ids: DataFrame, case_links: DataFrame, complaints: DataFrame) -> DataFrame:
-    """Distinct (case, cleaned external id, complaint columns) rows.
+def case_complaint_bridge(case_ids: DataFrame, case_links: DataFrame, complaints: DataFrame,
+                          with_id: bool = True) -> DataFrame:
+    """Distinct (case, cleaned external id, complaint columns) rows, or without the id.
 
     ``case_ids`` holds distinct case ids.  Links and complaints are not deduplicated,
     so a case can reach several complaints; a case without a link or a matching
@@ -139,6 +140,5 @@ def case_complaint_bridge(case_ids: DataFrame, case_links: DataFrame, complaints
     unmatched = linked.where(F.col("external_id").isNull()).select(
         "case_id", "external_id",
         *[F.lit(None).cast(complaints.schema[c].dataType).alias(c) for c in complaint_cols])
-    return (matched.select("case_id", "external_id", *complaint_cols)
-            .unionByName(unmatched)
-            .distinct())
+    rows = matched.select("case_id", "external_id", *complaint_cols).unionByName(unmatched)
+    return (rows if with_id else rows.drop("external_id")).distinct()

@@ -84,7 +84,7 @@ def case_context(sources: Sources, cohort: C.Cohort = C.CURRENT_COHORT,
     restriction = cases.select(*found.columns)
     bounds = cases.select("case_id", "customer_id", "created_at", "restricted_at")
     contacts = prior_contact_count(bounds, sources.cases, bucket=bucket)
-    bridge = case_complaint_bridge(cases.select("case_id"), sources.case_links, sources.complaints)
+    bridge = case_complaint_bridge(cases.select("case_id"), sources.case_links, sources.complaints, with_id=False)
     return CaseContext(rows, cases, restriction, contacts, bridge)
 
 
@@ -130,11 +130,11 @@ def build_case_fact(sources: Sources, cohort: C.Cohort = C.CURRENT_COHORT,
     ctx = context or case_context(sources, cohort, bucket, only_cases)
     joined = (ctx.cases
               .join(ctx.contacts, "case_id", "left")
-              .join(ctx.bridge, "case_id", "left")
-              .drop("external_id"))
+              .join(ctx.bridge, "case_id", "left"))
     fact = derive_fact_columns(joined)
     extras = [c for c in fact.columns if c not in FACT_COLUMNS]
-    return fact.select(*FACT_COLUMNS, *extras).distinct()
+    # Distinct already: one row per case on every side but the bridge, whose rows are distinct.
+    return fact.select(*FACT_COLUMNS, *extras)
 
 
 def report_columns(fact: DataFrame) -> DataFrame:

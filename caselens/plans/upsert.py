@@ -22,9 +22,17 @@ from caselens.sources import sinks
 from caselens.sources.tables import Sources
 
 
-def affected_cases(sources: Sources, changed_cases: DataFrame, cohort: C.Cohort = C.CURRENT_COHORT) -> DataFrame:
-    """Distinct case ids whose fact rows a set of changed cases rows can alter."""
-    sellers = changed_cases.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+def affected_cases(sources: Sources, changed_cases: DataFrame, cohort: C.Cohort = C.CURRENT_COHORT,
+                   stored_fact: DataFrame | None = None) -> DataFrame:
+    """Distinct case ids whose fact rows a set of changed cases rows can alter.
+
+    With ``stored_fact``, the sellers that the changed cases had before count too: a case that
+    moved to another seller lowers the contacts of the old one.
+    """
+    sellers = changed_cases.select("customer_id")
+    if stored_fact is not None:
+        sellers = sellers.unionByName(stored_fact.join(changed_cases.select("case_id"), "case_id", "left_semi").select("customer_id"))
+    sellers = sellers.where(F.col("customer_id").isNotNull()).distinct()
     same_seller = (select_cohort(sources.cases, cohort)
                    .join(sellers, "customer_id", "left_semi").select("case_id"))
     return same_seller.unionByName(changed_cases.select("case_id")).distinct()
@@ -37,7 +45,7 @@ def upsert_case_fact(stored_fact: DataFrame, sources: Sources, changed_cases: Da
     ``sources`` are the current tables, ``changed_cases`` the cases rows that are new or
     changed since the stored fact was built.  Cases that left the cohort lose their rows.
     """
-    touched = affected_cases(sources, changed_cases, cohort)
+    touched = affected_cases(sources, changed_cases, cohort, stored_fact)
     fresh = build_case_fact(sources, cohort, only_cases=touched)
     kept = stored_fact.join(touched, "case_id", "left_anti")
     return kept.unionByName(fresh.select(*stored_fact.columns))

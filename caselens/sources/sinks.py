@@ -10,6 +10,7 @@ are left to the storage's own retention, which the expiry record informs.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -57,7 +58,7 @@ def materialize_fact(fact: DataFrame, root: str, as_of: dt.datetime,
     rows = spark.read.parquet(path).count()
     expires = as_of + dt.timedelta(days=ttl_days)
     record = spark.createDataFrame([(as_of, expires, rows)], EXPIRY_SCHEMA).withColumn(
-        "snapshot_id", F.lit(snapshot_id))
+        "snapshot_id", F.lit(snapshot_id)).withColumn("published_ns", F.lit(time.time_ns()))
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/{snapshot_id}")
     return Snapshot(path, snapshot_id, as_of, expires, rows)
 
@@ -71,7 +72,8 @@ def expiry_record(snapshot: Snapshot, spark: SparkSession) -> DataFrame:
 
 def read_commits(spark: SparkSession, root: str) -> DataFrame:
     """Every published snapshot record below ``root``."""
-    schema = T.StructType([*EXPIRY_SCHEMA.fields, T.StructField("snapshot_id", T.StringType(), False)])
+    schema = T.StructType([*EXPIRY_SCHEMA.fields, T.StructField("snapshot_id", T.StringType(), False),
+                           T.StructField("published_ns", T.LongType(), True)])
     return spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(
         f"{root.rstrip('/')}/commits/*")
 
@@ -79,7 +81,7 @@ def read_commits(spark: SparkSession, root: str) -> DataFrame:
 def read_current_fact(spark: SparkSession, root: str) -> DataFrame:
     """The latest published fact snapshot below ``root``."""
     latest = (read_commits(spark, root)
-              .orderBy(F.desc("built_at"), F.desc("snapshot_id")).select("snapshot_id").first())
+              .orderBy(F.desc_nulls_last("published_ns"), F.desc("built_at"), F.desc("snapshot_id")).select("snapshot_id").first())
     if latest is None:
         raise FileNotFoundError(f"no published fact snapshot below {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/snapshots/{latest['snapshot_id']}")
@@ -136,7 +138,10 @@ def export_report(datasets: dict[str, DataFrame], root: str, as_of: dt.datetime)
                                    {"ignoreNullFields": "false"}).alias("value"))
         lines = line if lines is None else lines.unionByName(line)
     lines.write.mode("errorifexists").partitionBy("dataset").text(path)
-    written = spark.read.text(path).groupBy("dataset").count()
+    written = spark.read.schema("value string, dataset string").text(path).groupBy("dataset").count()
+    filled = {r["dataset"] for r in written.select("dataset").collect()}  # one row per dataset
+    for name in datasets.keys() - filled:
+        spark.createDataFrame([], "value string").write.text(dataset_path(path, name))
     names = spark.createDataFrame([(n,) for n in datasets], "dataset string")
     manifest = (names.join(written, "dataset", "left")
                 .select("dataset", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows"),

@@ -69,18 +69,29 @@ def stream_path(path: str) -> str:
     return path
 
 
+def _extract_version(spark: SparkSession, source: str) -> str:
+    """Length and time of a single file, so that an extract rewritten under its name starts a new
+    state; empty for a folder, which only gains files."""
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime").limit(2).collect()
+    single = len(files) == 1 and files[0]["path"].rstrip("/").endswith("/" + source.rstrip("/").rpartition("/")[2])
+    return f"#{files[0]['length']}#{files[0]['modificationTime']}" if single else ""
+
+
 def complaint_verdict_counts(spark: SparkSession, source: str, checkpoint_root: str,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over everything available in ``source`` and return the counts.
 
     The checkpoint lives below ``checkpoint_root``, one per source, so running the
-    job again resumes from the stored offsets and state.
+    job again resumes from the stored offsets and state.  Every waiting file is read in one
+    batch unless ``max_files_per_trigger`` limits it.
     """
-    tag = hashlib.sha1(source.encode()).hexdigest()[:16]
+    tag = hashlib.sha1(f"{source}{_extract_version(spark, source)}".encode()).hexdigest()[:16]
     out = f"{checkpoint_root.rstrip('/')}/{tag}"
     schema = spark.read.parquet(source).schema
-    records = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-               .parquet(stream_path(source)))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    records = reader.parquet(stream_path(source))
     query = (latest_per_complaint(records).writeStream.outputMode("complete")
              .option("checkpointLocation", f"{out}/checkpoint")
              .foreachBatch(_publisher(out))

@@ -92,3 +92,13 @@ def test_changes(spark):
     assert [r[0] for r in rows] == ["+20.0%", "+0.0%", "n/d", "-10.0%"]
     assert [r[1] for r in rows] == ["up", "up", "up", "dn"]
     assert [r[2] for r in rows] == ["+2.0 p.p.", "+0.0 p.p.", "n/d", "-1.0 p.p."]
+
+
+def test_small_decline_has_a_sign(spark):
+    df = spark.createDataFrame([(9999, 10000), (0, 0), (8, 10)], "c long, b long")
+    assert [r[0] for r in df.select(X.percent_change("c", "b")).collect()] == ["+0.0%", "n/d", "-20.0%"]
+
+
+def test_digits_end_with_the_text(spark):
+    df = spark.createDataFrame([("123",), ("123\n",)], "c string")
+    assert [r[0] for r in df.select(X.is_ascii_digits("c")).collect()] == [True, False]

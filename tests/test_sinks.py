@@ -62,3 +62,26 @@ def test_missing_column_is_named(spark, data_dir):
     src["cases"] = src["cases"].drop("subtype", "routing")
     with pytest.raises(SourceSchemaError, match="cases.subtype is missing.*cases.routing is missing"):
         check_columns(src)
+
+
+def test_latest_of_two_snapshots_in_one_minute(spark, tmp_path):
+    at = dt.datetime(2026, 1, 1)
+    for n in range(4):
+        sinks.materialize_fact(spark.range(n, n + 1), str(tmp_path), at)
+        assert sinks.read_current_fact(spark, str(tmp_path)).first()[0] == n
+
+
+def test_empty_dataset_has_a_folder(spark, tmp_path):
+    sinks.export_report({"full": spark.range(2), "none": spark.range(0)}, str(tmp_path), dt.datetime(2026, 1, 1))
+    assert len(list(tmp_path.glob("runs/*/dataset=none"))) == 1
+
+
+def test_rewritten_extract_starts_a_new_count(spark, tmp_path):
+    schema = "external_id long, received_at timestamp_ntz, status string"
+    source = str(tmp_path / "complaints.parquet")
+    counts = []
+    for ids in ([1, 2], [1, 2, 3]):
+        table = spark.createDataFrame([(i, dt.datetime(2026, 1, i), "pendente") for i in ids], schema).toPandas()
+        table.to_parquet(source, coerce_timestamps="us")
+        counts.append(sum(r["complaints"] for r in complaint_verdict_counts(spark, source, str(tmp_path / "state")).collect()))
+    assert counts == [2, 3]
