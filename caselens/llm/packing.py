@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselens.llm.storage import stage
@@ -41,12 +41,24 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id",
-                 text_col: str = "text", with_ids: bool = True) -> DataFrame:
-    """(id, piece, start, length, ids_crc32[, ids]): each text's ids and ``end_id``, cut only where longer than ``capacity``.
+def _checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    raw = memoryview(ids.astype("<u4").tobytes())
+    return pa.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.int64())
 
-    NULL and empty texts have one piece with the end id.  ``ids_crc32`` is the unsigned
-    CRC-32 of the piece's ids as little-endian unsigned 32-bit integers.
+
+def ids_checksum(ids: Column) -> Column:
+    """The unsigned CRC-32 of each row's ids as little-endian unsigned 32-bit integers."""
+    def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield _checksums(lists.values.to_numpy(), lists.offsets.to_numpy())
+
+    return F.arrow_udf(sums, "long")(ids)
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, piece, start, length, ids_crc32, ids): each text's ids and ``end_id``, cut only where longer than ``capacity``.
+
+    NULL and empty texts have one piece with the end id.  ``ids_crc32`` is the ``ids_checksum`` of the piece.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -57,15 +69,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
                 start = piece * capacity
                 length = np.minimum(capacity, np.diff(offsets)[doc] - start)
                 bounds = np.append(offsets[doc] + start, len(ids))
-                raw = memoryview(ids.astype("<u4").tobytes())
-                sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-                columns = [rows["id"].take(pa.array(doc + at)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
-                if with_ids:
-                    columns.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32))))
-                yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32", "ids"][:len(columns)])
+                columns = [rows["id"].take(pa.array(doc + at)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), _checksums(ids, bounds),
+                           pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long, ids array<int>"
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(pieces, schema)
 
 
@@ -108,3 +117,14 @@ def pack_items(items: DataFrame, capacity: int, block_items: int = BLOCK_ITEMS)
                   .withColumn("sequence_id", F.coalesce("merged_id", "sequence_id")).drop("merged_id", "shift"))
         bins = moved.groupBy(F.col("merged_id").alias("sequence_id")).agg(F.sum("length").alias("length"))
     return placed
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The ``token_pieces`` of all texts, ids included, with ``sequence_id`` and ``offset``.
+
+    A sequence is the ids of its pieces in the order of their offsets.  Only lengths take part in the
+    packing; a number for each piece finds its ids again, so documents may repeat and ids may be NULL.
+    """
+    pieces = stage(token_pieces(docs, tokenizer, end_id, capacity, id_col, text_col).withColumn("item", F.monotonically_increasing_id()), "token-pieces")
+    placed = pack_items(pieces.select("item", "length"), capacity)
+    return pieces.join(placed.drop("length"), "item").drop("item")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caselens.llm.embedding_dedup import embedding_components
 from caselens.llm.exact_dedup import exact_duplicates
 from caselens.llm.language_id import fit_languages, predict_languages
-from caselens.llm.packing import pack_items, token_pieces
+from caselens.llm.packing import ids_checksum, pack_documents
 from caselens.llm.secret_scan import scan_secrets
 from caselens.llm.simhash import simhash_components
 from caselens.llm.source_mix import mix_copies
@@ -59,9 +59,9 @@ def weighted_source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document, or piece of a long one, in sequences of 4096 tokens."""
-    pieces = token_pieces(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 1, SEQUENCE_TOKENS, with_ids=False)
-    return pack_items(pieces, SEQUENCE_TOKENS).select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    """The place of every document, or piece of a long one, in sequences of 4096 tokens, and a checksum of its packed ids."""
+    packed = pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 1, SEQUENCE_TOKENS)
+    return packed.select(F.col("id").alias("doc_id"), "piece", "start", "length", ids_checksum(F.col("ids")).alias("ids_crc32"), "sequence_id", "offset")
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:

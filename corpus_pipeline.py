@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caselens.llm import queries as Q
 from caselens.llm.exact_dedup import drop_exact_duplicates
 from caselens.llm.language_id import UNKNOWN, fit_languages, predict_languages
-from caselens.llm.packing import pack_items, token_pieces
+from caselens.llm.packing import pack_documents
 from caselens.llm.simhash import simhash_components
 from caselens.llm.source_mix import mixed_documents
 from caselens.llm.storage import stage
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document with their place in sequences of 4096 tokens."""
-    return pack_items(token_pieces(docs, Q.tokenizer_file("word_bpe_49k.json"), 1, Q.SEQUENCE_TOKENS, with_ids=False), Q.SEQUENCE_TOKENS)
+    return pack_documents(docs, Q.tokenizer_file("word_bpe_49k.json"), 1, Q.SEQUENCE_TOKENS)
 
 
 STAGES = [("language", keep_known_languages), ("exact copies", keep_one_copy), ("near copies", keep_one_near_copy),
