@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "guess")
 MIN_GUESSES_LOG10 = 10.0
+# Costs of longer values aren't remembered, so that the memory stays small.
+REMEMBERED_LETTERS = 200
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 # Names that announce a credential, in wider use than the fixed pattern's, and the value after them.
-_CONTEXT = re.compile(r"""(?:passphrase|passcode|password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)["']?\s{0,3}(?:[:=]|is\b)\s{0,3}["']?([^\s"'<>,;]{8,200})""", re.I | re.A)
+_CONTEXT = re.compile(r"""(?:passphrase|passcode|password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)["']?\s{0,3}(?:[:=]|is\b)\s{0,3}["']?([^\s"'<>,;]{8,})""", re.I | re.A)
 _CONTEXT_NAMES = ("pass", "pwd", "secret", "token", "key", "credential", "auth")
 
 # Frequent words in passwords and in placeholder values, most frequent first.
@@ -36,7 +38,6 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[
 _TO_HEX_MARK = bytes(ord("h") if chr(c) in "0123456789abcdef" else ord(" ") for c in range(256))
 
 
-@lru_cache(maxsize=100_000)
 def guesses_log10(value: str) -> float:
     """log10 of the guesses that the cheapest reading of ``value`` needs.
 
@@ -69,6 +70,13 @@ def guesses_log10(value: str) -> float:
     return best[n]
 
 
+_remembered = lru_cache(maxsize=100_000)(guesses_log10)
+
+
+def _cost(value: str) -> float:
+    return (_remembered if len(value) <= REMEMBERED_LETTERS else guesses_log10)(value)
+
+
 def secret_spans(text: str | None, min_guesses_log10: float = MIN_GUESSES_LOG10) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every finding in code points, by start, then kind; NULL has none.
 
@@ -87,7 +95,7 @@ def secret_spans(text: str | None, min_guesses_log10: float = MIN_GUESSES_LOG10)
     if any(name in low for name in _CONTEXT_NAMES):
         known = list(found)
         found += [("guess", m.start(1), m.end(1)) for m in _CONTEXT.finditer(text)
-                  if not any(a < m.end(1) and m.start(1) < b for _, a, b in known) and guesses_log10(m[1]) >= min_guesses_log10]
+                  if not any(a < m.end(1) and m.start(1) < b for _, a, b in known) and _cost(m[1]) >= min_guesses_log10]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
