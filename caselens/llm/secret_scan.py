@@ -81,7 +81,7 @@ def secret_spans(text: str | None, min_guesses_log10: float = MIN_GUESSES_LOG10)
     """(kind, start, end) of every finding in code points, by start, then kind; NULL has none.
 
     ``assign``, ``access`` and ``hex`` are fixed patterns with a least length.  ``guess`` is a value
-    in credential context that takes at least the given guesses and that no other finding covers.
+    in credential context that takes at least the given guesses, unless one other finding covers all of it.
     """
     text = text or ""
     found: list[tuple[str, int, int]] = []
@@ -95,7 +95,7 @@ def secret_spans(text: str | None, min_guesses_log10: float = MIN_GUESSES_LOG10)
     if any(name in low for name in _CONTEXT_NAMES):
         known = list(found)
         found += [("guess", m.start(1), m.end(1)) for m in _CONTEXT.finditer(text)
-                  if not any(a < m.end(1) and m.start(1) < b for _, a, b in known) and _cost(m[1]) >= min_guesses_log10]
+                  if not any(a <= m.start(1) and m.end(1) <= b for _, a, b in known) and _cost(m[1]) >= min_guesses_log10]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
