@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import math
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,8 +31,8 @@ COMMON_WORDS = ("password", "admin", "welcome", "letmein", "login", "master", "d
                 "key", "api", "value", "none", "null", "true", "false", "string", "placeholder", "love", "summer", "winter",
                 "spring", "autumn", "sunshine", "princess", "football", "baseball", "superman", "batman", "please", "enter",
                 "insert", "redacted", "hidden", "the", "and", "my", "is", "for", "with", "this", "that", "not", "new", "old")
-_RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST = max(map(len, COMMON_WORDS))
+# Token rank files whose entries of three or more letters rank the words of ordinary prose and their parts.
+VOCABULARIES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
 _KEY_ROWS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
 _STEPS = {row[i:i + 2] for row in (*_KEY_ROWS, *(r[::-1] for r in _KEY_ROWS)) for i in range(len(row) - 1)}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
@@ -38,25 +40,42 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[
 _TO_HEX_MARK = bytes(ord("h") if chr(c) in "0123456789abcdef" else ord(" ") for c in range(256))
 
 
-def guesses_log10(value: str) -> float:
+@lru_cache(maxsize=2)
+def word_ranks(folder: str) -> tuple[dict[str, int], int]:
+    """The rank of every known word, the better one where lists share it, and the length of the longest."""
+    lists = [list(COMMON_WORDS)]
+    for name in VOCABULARIES:
+        with open(os.path.join(folder, name), "rb") as lines:
+            tokens = [base64.b64decode(line.split()[0]).decode(errors="ignore").removeprefix(" ").lower() for line in lines]
+        lists.append(list(dict.fromkeys(t for t in tokens if len(t) >= 3 and t.isalpha())))
+    ranks: dict[str, int] = {}
+    for words in lists:
+        for rank, word in enumerate(words, 1):
+            ranks[word] = min(rank, ranks.get(word, rank))
+    return ranks, max(map(len, ranks))
+
+
+def guesses_log10(value: str, folder: str | None = None) -> float:
     """log10 of the guesses that the cheapest reading of ``value`` needs.
 
-    The reading cuts the value into common words, dates, repeated characters,
+    The reading cuts the value into words of the ``VOCABULARIES`` in ``folder`` (``TOKENIZER_DIR`` by default), dates, repeated characters,
     keyboard or alphabet walks, and single characters guessed by brute force; the costs of its spans
     multiply.  ``best[i]`` is the cheapest way to read the first i characters.
     """
+    ranks, longest = word_ranks(folder or os.environ["TOKENIZER_DIR"])
     low, n = value.lower(), len(value)
     best = [0.0] + [math.inf] * n
-    walk = same = 0  # where the walk and the repetition that end here began
+    walk = same = letters = 0  # where the walk, the repetition and the run of letters that end here began
     brute = math.log10(10 * any(c.isdigit() for c in value) + 26 * any(c.islower() for c in value)
                        + 26 * any(c.isupper() for c in value) + 33 * any(not c.isalnum() for c in value) or 10)
     for end in range(1, n + 1):
         if end > 1:
             walk = walk if low[end - 2:end] in _STEPS else end - 1
             same = same if low[end - 1] == low[end - 2] else end - 1
+        letters = letters if value[end - 1].isalpha() else end
         cost = best[end - 1] + brute
-        for start in range(max(0, end - _LONGEST), end):
-            if rank := _RANK.get(low[start:end]):
+        for start in range(max(letters, end - longest), end - 1):
+            if rank := ranks.get(low[start:end]):
                 cost = min(cost, best[start] + math.log10(rank) + (0.3 if value[start:end] != low[start:end] else 0))
         for start in {walk, *([walk + 1] if end - walk > 3 else [])}:
             if end - start >= 3:
@@ -73,11 +92,11 @@ def guesses_log10(value: str) -> float:
 _remembered = lru_cache(maxsize=100_000)(guesses_log10)
 
 
-def _cost(value: str) -> float:
-    return (_remembered if len(value) <= REMEMBERED_LETTERS else guesses_log10)(value)
+def _cost(value: str, folder: str | None) -> float:
+    return (_remembered if len(value) <= REMEMBERED_LETTERS else guesses_log10)(value, folder)
 
 
-def secret_spans(text: str | None, min_guesses_log10: float = MIN_GUESSES_LOG10) -> list[tuple[str, int, int]]:
+def secret_spans(text: str | None, min_guesses_log10: float = MIN_GUESSES_LOG10, folder: str | None = None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every finding in code points, by start, then kind; NULL has none.
 
     ``assign``, ``access`` and ``hex`` are fixed patterns with a least length.  ``guess`` is a value
@@ -95,16 +114,21 @@ def secret_spans(text: str | None, min_guesses_log10: float = MIN_GUESSES_LOG10)
     if any(name in low for name in _CONTEXT_NAMES):
         known = list(found)
         found += [("guess", m.start(1), m.end(1)) for m in _CONTEXT.finditer(text)
-                  if not any(a <= m.start(1) and m.end(1) <= b for _, a, b in known) and _cost(m[1]) >= min_guesses_log10]
+                  if not any(a <= m.start(1) and m.end(1) <= b for _, a, b in known) and _cost(m[1], folder) >= min_guesses_log10]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 min_guesses_log10: float = MIN_GUESSES_LOG10) -> DataFrame:
-    """(id, spans array of (kind, start, end)), one row per row of ``docs``; the array is empty where nothing is found."""
+                 min_guesses_log10: float = MIN_GUESSES_LOG10, folder: str | None = None) -> DataFrame:
+    """(id, spans array of (kind, start, end)), one row per row of ``docs``; the array is empty where nothing is found.
+
+    ``folder`` holds the ``VOCABULARIES``; it is the ``TOKENIZER_DIR`` of this process by default.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(t, min_guesses_log10)] for t in texts])
+            yield pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(t, min_guesses_log10, folder)] for t in texts])
 
     spans = F.pandas_udf(scan, "array<struct<kind: string, start: long, end: long>>")
     return docs.select(F.col(id_col), spans(F.col(text_col)).alias("spans"))
