@@ -101,11 +101,16 @@ class LanguageScorer:
             self.rows[len(self.known)] = self.word(word)
             self.known[word] = len(self.known)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """(language, its posterior probability among the learned ones); ``und`` and 0 without letters."""
+    def predict(self, text: str | None) -> tuple[str | None, float]:
+        """(language, its posterior probability among the learned ones); ``und`` and 0 without letters.
+
+        If no language was learned, texts with letters have None and 0.
+        """
         words = _LETTERS.findall((text or "").lower())
-        if not words or not self.languages:
+        if not words:
             return UNKNOWN, 0.0
+        if not self.languages:
+            return None, 0.0
         self.learn(set(words))
         score = self.rows[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(axis=0)
         odds = np.exp(score - score.max())

@@ -19,9 +19,13 @@ from caselens.llm.storage import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones teach; texts without letters go."""
+    """Documents with letters, which all count as one of the languages that the labelled ones teach.
+
+    Only texts without letters go.  If no document has a label, no language is learned, and
+    texts with letters stay all the same.
+    """
     scorer = fit_languages(docs, Q.tokenizer_file("piece_bpe_32k.model"))
-    return predict_languages(docs, scorer).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return predict_languages(docs, scorer).where(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
