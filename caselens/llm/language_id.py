@@ -18,7 +18,6 @@ from sentencepiece import SentencePieceProcessor
 
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 60
-MAX_PIECE = 5
 PART_LETTERS = 30
 KNOWN_WORDS = 400_000
 _ROUNDS = 3
@@ -28,10 +27,10 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def vocabulary(path: str) -> list[str]:
-    """The pieces of a public sentencepiece model that are made of letters, lower-cased, up to ``MAX_PIECE`` long."""
+    """The pieces of a public sentencepiece model that are made of letters, lower-cased."""
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= MAX_PIECE and (p == _START or p.removeprefix(_START).isalpha()))
+    return sorted(p for p in pieces if p == _START or p.removeprefix(_START).isalpha())
 
 
 def _parts(word: str) -> list[str]:
@@ -42,7 +41,7 @@ def _parts(word: str) -> list[str]:
 
 def fit_pieces(words: Counter[str], pieces: list[str]) -> dict[str, float]:
     """Piece probabilities by expectation maximisation over all segmentations of the words."""
-    chance = dict.fromkeys(pieces, 1 / len(pieces))
+    chance, longest = dict.fromkeys(pieces, 1 / len(pieces)), max(map(len, pieces))
     parts: Counter[str] = Counter()
     for word, count in words.items():
         for part in _parts(word):
@@ -53,7 +52,7 @@ def fit_pieces(words: Counter[str], pieces: list[str]) -> dict[str, float]:
             n = len(part)
             forward, back, arcs = [1.0] + [0.0] * n, [0.0] * n + [1.0], []
             for end in range(1, n + 1):
-                for start in range(max(0, end - MAX_PIECE), end):
+                for start in range(max(0, end - longest), end):
                     p = chance.get(part[start:end]) or (_FLOOR if end - start == 1 else 0)
                     if p:
                         arcs.append((start, end, p))
@@ -73,6 +72,7 @@ class LanguageScorer:
 
     def __init__(self, languages: list[str], pieces: dict[str, tuple[float, ...]]):
         self.languages, self.pieces = languages, pieces
+        self.longest = max(map(len, pieces), default=1)
         self.known: dict[str, int] = {}
         self.rows: np.ndarray = np.empty((1024, len(languages)))
 
@@ -84,7 +84,7 @@ class LanguageScorer:
             ways = [[1.0] * len(self.languages)]
             for end in range(1, len(part) + 1):
                 here = [0.0] * len(self.languages)
-                for start in range(max(0, end - MAX_PIECE), end):
+                for start in range(max(0, end - self.longest), end):
                     p = self.pieces.get(part[start:end]) or (floor if end - start == 1 else None)
                     if p:
                         here = [h + w * q for h, w, q in zip(here, ways[start], p)]
