@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -100,8 +101,6 @@ def _range_join(points: DataFrame, min_cosine: float, block_rows: int) -> DataFr
     rows = points.count()
     pivots = np.array([r["v"] for r in points.orderBy(F.xxhash64("item"), "item")
                        .limit(min(MAX_PIVOTS, max(1, math.ceil(rows / block_rows)))).select("v").collect()], dtype=np.float64)
-    if not len(pivots):
-        return points.sparkSession.createDataFrame([], "item long, links long, peer long")
     pivots /= np.abs(pivots).max(axis=1, keepdims=True)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     reach = math.acos(min_cosine) + _SLACK
@@ -164,23 +163,25 @@ def embedding_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     Two vectors link if their cosine, in double precision, is at least ``min_cosine``
     (above 0).  ``n_links`` counts the other rows linked directly, ``component_id`` is the
     smallest id reachable, and ``kept`` marks the row that has it.  Vectors that are NULL,
-    empty or zero, or hold a NULL or non-finite number, link with nothing, and so do
-    vectors of another length than most.  Equal vectors are compared once, as one.
+    empty or zero, or hold a NULL or non-finite number, link with nothing; the others link with
+    vectors of their own length only.  Equal vectors are compared once, as one.
     Rows without an id link with nothing; rows that share an id count as separate rows.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"))
     usable = rows.where(f"id IS NOT NULL AND {_USABLE}")
-    length = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("v") == (length["n"] if length else 0))
     points = stage(usable.groupBy("v").agg(F.min("id").alias("item"), F.count("*").alias("copies")), "points")
-    links = stage(_range_join(points, min_cosine, block_rows), "vector-links")
+    # A vector that is the only one of its length has nothing to be compared with.
+    lengths = [r["n"] for r in points.groupBy(F.size("v").alias("n")).count().where("count > 1").orderBy("n").collect()]
+    joins = [_range_join(points.where(F.size("v") == n), min_cosine, block_rows) for n in lengths]
+    none = vectors.sparkSession.createDataFrame([], "item long, links long, peer long")
+    links = stage(reduce(DataFrame.unionByName, joins) if joins else none, "vector-links")
     found = connected_components(links.select(F.col("item").alias("a"), F.col("peer").alias("b")))
     counts = links.groupBy("item").agg(F.sum("links").alias("links"))
     classes = (points.join(counts, "item", "left").join(found, F.col("item") == F.col("node"), "left")
                .select("v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component", "item").alias("component_id")))
     linked = usable.join(classes, "v").select("id", "n_links", "component_id")
-    alone = (rows.where(f"NOT (id IS NOT NULL AND {_USABLE}) OR size(v) <> {length['n'] if length else 0}")
+    alone = (rows.where(f"NOT (id IS NOT NULL AND {_USABLE})")
              .select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")))
     return linked.unionByName(alone).select(
         F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
