@@ -7,15 +7,15 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from caselens.llm.worker import kept
+
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 60
 PART_LETTERS = 30
@@ -118,12 +118,6 @@ class LanguageScorer:
         return self.languages[best], float(odds[best] / odds.sum())
 
 
-@lru_cache(maxsize=1)
-def _shared_scorer(model: str, languages: tuple[str, ...], table: Broadcast) -> LanguageScorer:
-    """One scorer per worker and model, so that its words stay known between tasks."""
-    return LanguageScorer(list(languages), table.value)
-
-
 def fit_languages(labelled: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageScorer:
     """Learn the piece probabilities of every language in ``lang_col``.
@@ -155,7 +149,7 @@ def predict_languages(docs: DataFrame, scorer: LanguageScorer, text_col: str = "
     languages, model = tuple(scorer.languages), uuid.uuid4().hex
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = _shared_scorer(model, languages, table)
+        own = kept(("languages", model), lambda: LanguageScorer(list(languages), table.value))
         for texts in batches:
             yield pd.DataFrame([own.predict(t) for t in texts], columns=["lang_pred", "score"])
 
