@@ -14,16 +14,20 @@ from caselens.llm.embedding_dedup import embedding_components
 from caselens.llm.exact_dedup import exact_duplicates
 from caselens.llm.language_id import fit_languages, predict_languages
 from caselens.llm.packing import ids_checksum, pack_documents
+from caselens.llm.ranked_search import best_documents
 from caselens.llm.secret_scan import scan_secrets
 from caselens.llm.simhash import simhash_components
 from caselens.llm.source_mix import mix_copies
 from caselens.llm.substring_dedup import repeated_passages
+from caselens.llm.token_counts import count_tokens
 from caselens.llm.token_files import token_checksums, write_token_files
 from caselens.llm.url_filter import Rule, fit_url_classifier, judge_urls, labelled_urls
+from caselens.llm.whitening import whitened_vectors
 
 SHINGLE_WORDS, MAX_BITS = 3, 3
 SOURCE_WEIGHTS, MOST_COPIES = (5.0, 2.0, 1.0), 3
 SEQUENCE_TOKENS = 4096
+TOKEN_LIMIT = 2048
 URL_RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
              Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
 
@@ -96,3 +100,20 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return scan_secrets(_table(spark, folder, "documents")).select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds the limit of a context of 2048 tokens."""
+    counts = count_tokens(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, to find benchmark texts in the corpus."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), most=20)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 16 leading principal components, each with variance 1."""
+    found = whitened_vectors(_table(spark, folder, "embeddings"), most=16)
+    return found.withColumn("deviation", F.col("deviation").cast("long")).withColumnRenamed("id", "vec_id")
