@@ -104,6 +104,9 @@ CARD_KEYS: tuple[str, ...] = ("verde", "amarelo", "vermelho", "nulo")
 REPORT_MONTHS: tuple[int, ...] = (1, 2, 3, 4, 5)
 QUARTERS: dict[int, tuple[int, ...]] = {1: (1, 2, 3), 2: (4, 5)}
 
+# Every selection of months that the report offers: all, each quarter, each month.
+MONTH_SELECTIONS: tuple[tuple[int, ...], ...] = (REPORT_MONTHS, *QUARTERS.values(), *((m,) for m in REPORT_MONTHS))
+
 
 @dataclass(frozen=True)
 class CaseScope:

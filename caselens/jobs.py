@@ -11,20 +11,25 @@ something write below the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens import config as C
+from caselens.operators import audits as A
+from caselens.operators import breakdowns as B
 from caselens.operators import kpis as K
+from caselens.operators import lists as L
 from caselens.operators import metrics as M
 from caselens.operators import series as S
 from caselens.operators.filters import filter_restrictions, search_messages, select_cohort, slice_series
 from caselens.operators.joins import case_complaint_bridge as bridge_cases
 from caselens.operators.joins import clean_links
-from caselens.operators.lists import message_page as page_of_messages
 from caselens.plans import fact as P
 from caselens.plans import report as R
+from caselens.plans import upsert as U
+from caselens.plans.change_log import fact_changes
 from caselens.session import shared_dir
 from caselens.sources import sinks
 from caselens.sources import tables as T
@@ -63,7 +68,7 @@ def _root(spark: SparkSession) -> str:
 # --- sources and cohort ---------------------------------------------------------
 
 def source_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Required columns of the four sources, present and typed; stops on a missing one."""
+    """Required columns of the four sources, present and typed; stops on a missing one and reports a mistyped one."""
     src = T.read_sources(spark, sf_dir, check=False)
     T.check_columns(src.as_dict())
     return T.validate_columns(src.as_dict(), spark)
@@ -106,9 +111,20 @@ def prior_contact_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def case_complaint_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each current-cohort case with the complaint records reached through its links."""
-    # Unstaged: the bridge reads only the case ids, so the unused restriction join is pruned.
     src = _sources(spark, sf_dir)
-    return bridge_cases(P.case_context(src, stage=None).cases.select("case_id"), src.case_links, src.complaints)
+    return bridge_cases(select_cohort(src.cases, C.CURRENT_COHORT).select("case_id").distinct(), src.case_links, src.complaints)
+
+
+def complaint_match_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many cohort cases and complaints match, and why the others don't."""
+    src = _sources(spark, sf_dir)
+    return A.complaint_match_audit(select_cohort(src.cases, C.CURRENT_COHORT), src.cases, clean_links(src.case_links), src.complaints)
+
+
+def seller_contact_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per seller and day, cases opened and in-scope restrictions applied."""
+    src = _sources(spark, sf_dir)
+    return A.seller_contact_history(src.cases, filter_restrictions(src.restrictions))
 
 
 def time_to_case_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -133,6 +149,30 @@ def case_fact_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return P.report_columns(spark.read.parquet(snapshot.path))
 
 
+def _changes(spark: SparkSession, sf_dir: str) -> U.Changes:
+    """The batch of changed rows that lies beside the source tables."""
+    return U.Changes(*[spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
+                       for name in ("restriction_changes", "link_changes", "complaint_changes")])
+
+
+def _merged(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored fact of the source tables, and the fact after the batch of changes."""
+    src, root = _sources(spark, sf_dir), f"{_root(spark)}/merged-fact/{uuid.uuid4().hex}"
+    before = sinks.materialize_fact(P.build_case_fact(src), root, run_time())
+    after = U.refresh_fact_with_changes(spark, root, src, _changes(spark, sf_dir), run_time())
+    return tuple(P.report_columns(spark.read.parquet(s.path)) for s in (before, after))
+
+
+def restriction_change_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the fact, merge changed restrictions, links and complaints into it and read the new snapshot."""
+    return _merged(spark, sf_dir)[1]
+
+
+def fact_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a batch of changes altered in each case's restriction, prior contacts and verdicts."""
+    return fact_changes(*_merged(spark, sf_dir))
+
+
 def fact_expiry_record(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the fact and return the record of when it was built and when it expires."""
     snapshot = sinks.materialize_fact(P.build_case_fact(_sources(spark, sf_dir)), f"{_root(spark)}/fact",
@@ -272,21 +312,14 @@ def approx_cases_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- series, KPIs and comparisons ------------------------------------------------
 
 def _datasets(spark: SparkSession, sf_dir: str, options: R.ReportOptions = R.ReportOptions()) -> dict:
-    return R.report_datasets(_fact(spark, sf_dir), _base(spark, sf_dir), options)
+    fact = sinks.stage_table(_fact(spark, sf_dir), "report_fact")
+    return R.report_datasets(fact, sinks.stage_table(_base(spark, sf_dir), "report_baseline"), options)
 
 
 def dense_month_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Zero-filled label-by-month grids of the infraction, rule, subtype and verdict counts."""
-    fact = _fact(spark, sf_dir)
-    parts = [("cases_by_infraction", M.cases_by_infraction(fact), "infraction"),
-             ("cases_by_rule", M.cases_by_rule(fact), "rule_name"),
-             ("cases_by_subtype", M.cases_by_subtype(fact), "subtype"),
-             ("cases_by_verdict", M.cases_by_verdict(fact), "verdict")]
-    out = None
-    for name, counts, label in parts:
-        grid = S.dense_month_series(counts, label).select(F.lit(name).alias("source"), "label", "month", "cases")
-        out = grid if out is None else out.unionByName(grid)
-    return out
+    fact = sinks.stage_table(_fact(spark, sf_dir).select("case_id", "month", "infraction_type", "rule_name", "subtype", "status"), "series_fact")
+    return S.labelled_grids(M.cases_by_infraction(fact), M.cases_by_rule(fact), M.cases_by_subtype(fact), M.cases_by_verdict(fact))
 
 
 def resolution_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -343,6 +376,26 @@ def verdict_kpis(spark: SparkSession, sf_dir: str, quarter: int | None = None,
                           C.select_months(quarter, month))
 
 
+def cross_filter_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Case and verdict counts for every combination of rule, subtype, card and team filters."""
+    return B.cross_filter_kpis(_fact(spark, sf_dir))
+
+
+def report_filters_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Case and verdict KPIs of every month selection: all months, each quarter, each month."""
+    fact = sinks.stage_table(_fact(spark, sf_dir).select("case_id", "month", "resolution", "card", "status"), "filters_fact")
+    return K.kpi_grid(S.resolution_series(M.cases_by_resolution_card(fact)), M.cases_by_verdict(fact),
+                      K.status_detail_kpis(M.cases_by_status(fact)), C.MONTH_SELECTIONS)
+
+
+def rule_dispute_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per detection rule, how many restrictions are disputed and how the disputes end."""
+    src = _sources(spark, sf_dir)
+    context = P.case_context(src)
+    fact = P.build_case_fact(src, context=context)
+    return B.rule_dispute_rates(filter_restrictions(src.restrictions), context.restriction, fact)
+
+
 def verdict_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly split of analysed cases."""
     return K.verdict_mix(M.cases_by_verdict(_fact(spark, sf_dir, staged=False)))
@@ -408,10 +461,19 @@ def filter_options(spark: SparkSession, sf_dir: str) -> DataFrame:
                             S.infraction_top_series(M.cases_by_infraction(fact)))
 
 
-def series_slice(spark: SparkSession, sf_dir: str, label: str | None = None) -> DataFrame:
-    """One rule's monthly series, or every rule when the label is empty or unknown."""
-    rules = S.dense_month_series(M.cases_by_rule(_fact(spark, sf_dir)), "rule_name")
-    return slice_series(rules, label)
+def series_slice(spark: SparkSession, sf_dir: str, series: str = "rules", label: str | None = None) -> DataFrame:
+    """One label of a monthly series (rules, subtypes, teams, cards_lifted or cards_kept), or every label when it is empty or unknown."""
+    fact = _fact(spark, sf_dir)
+    build = {
+        "rules": lambda: S.dense_month_series(M.cases_by_rule(fact), "rule_name"),
+        "subtypes": lambda: S.dense_month_series(M.cases_by_subtype(fact), "subtype"),
+        "teams": lambda: S.infraction_top_series(M.cases_by_infraction(fact)),
+        "cards_lifted": lambda: S.card_series_of(M.cases_by_resolution_card(fact), "Retirou"),
+        "cards_kept": lambda: S.card_series_of(M.cases_by_resolution_card(fact), "Manteve"),
+    }
+    if series not in build:
+        raise ValueError(f"unknown series {series!r}; there are {', '.join(build)}")
+    return slice_series(build[series](), label)
 
 
 def message_search(spark: SparkSession, sf_dir: str, query: str | None = None) -> DataFrame:
@@ -419,9 +481,14 @@ def message_search(spark: SparkSession, sf_dir: str, query: str | None = None) -
     return search_messages(M.latest_messages(_fact(spark, sf_dir, staged=False)), query)
 
 
+def complaint_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every complaint message with its full text, numbered newest first and stored so that a page is read by itself."""
+    return spark.read.parquet(L.store_archive(_fact(spark, sf_dir, staged=False), f"{_root(spark)}/archive/{uuid.uuid4().hex}"))
+
+
 def message_page(spark: SparkSession, sf_dir: str, query: str | None = None, page: int = 1) -> DataFrame:
     """One page of the searched message list."""
-    return page_of_messages(M.latest_messages(_fact(spark, sf_dir, staged=False)), query, page)
+    return L.message_page(M.latest_messages(_fact(spark, sf_dir, staged=False)), query, page)
 
 
 # --- scheduled refresh, export and streaming ------------------------------------

@@ -7,7 +7,7 @@
 * ``case_complaint_bridge``: the regulator complaints reached through the case's
   links (two left equi-joins).
 
-None of them joins a seller's rows to each other: the time conditions are
+None of them joins a seller's rows to each other; the time conditions are
 answered by the bucketed sweeps of ``caselens.operators.temporal``.
 """
 
@@ -24,18 +24,38 @@ RESTRICTION_COLUMNS: tuple[str, ...] = (
     "detection_type", "restriction_reason",
 )
 
+_BLOCK_BITS = 40  # blocks of up to 2^40 pairs: more than a seller can have
 
-def representative_case_rows(cohort_rows: DataFrame) -> DataFrame:
+
+def representative_case_rows(cohort_rows: DataFrame, restrictions: DataFrame | None = None,
+                             bucket: BucketFn = day_bucket) -> DataFrame:
     """One row per case_id.
 
-    Repeated case ids are re-extractions of the same case; the row with the latest
-    ``updated_at`` is kept (remaining ties broken by the other columns, so the choice
-    is deterministic).  Written as a max over a struct, a hash aggregate with a
-    map-side partial step, so even a case id repeated millions of times costs one
-    row per task before the shuffle.
+    Repeated case ids are re-extractions of the same case.  The row that reaches the
+    seller's latest in-scope restriction is kept; if several do, or none, the one
+    with the latest ``updated_at`` (remaining ties broken by the other columns, so the
+    choice is deterministic).  Rows of a case can only reach different restrictions
+    when they differ in seller or creation time, so only those few cases look theirs
+    up; without ``restrictions`` the latest ``updated_at`` decides for all.
+
+    Written as a max over a struct, an aggregate with a map-side partial step, so
+    even a case id repeated millions of times costs one row per task before the shuffle.
     """
     others = [c for c in cohort_rows.columns if c not in ("case_id", "updated_at")]
-    picked = cohort_rows.groupBy("case_id").agg(F.max(F.struct("updated_at", *others)).alias("_row"))
+    newest = F.struct("updated_at", *others)
+    origin = F.struct("customer_id", "created_at")
+    picked = cohort_rows.groupBy("case_id").agg(F.max(newest).alias("_row"),
+                                                (~F.min(origin).eqNullSafe(F.max(origin))).alias("_differs"))
+    if restrictions is not None:
+        differing = cohort_rows.join(picked.where("_differs").select("case_id"), "case_id", "left_semi").distinct()
+        found = asof_latest(
+            differing, restrictions,
+            query_key=strict_long(F.col("customer_id"), "customer_id"), query_time=F.col("created_at"),
+            point_key=F.col("user_id"), point_time=F.col("restricted_at"),
+            value=F.struct("restricted_at", "restriction_key"), bucket=bucket)
+        chosen = (found.groupBy("case_id").agg(F.max(F.struct(F.col("_best"), newest.alias("_row"))).alias("_r"))
+                  .select("case_id", "_r._row"))
+        picked = picked.where(~F.col("_differs")).select("case_id", "_row").unionByName(chosen)
     return picked.select("case_id", *[F.col(f"_row.{c}").alias(c) for c in cohort_rows.columns if c != "case_id"])
 
 
@@ -61,6 +81,37 @@ def latest_restriction_asof(cohort_rows: DataFrame, restrictions: DataFrame,
     return per_case.select("case_id", *[F.col(f"_r.{c}").alias(c) for c in RESTRICTION_COLUMNS if c in cols])
 
 
+def pairs_inside(windows: DataFrame, pairs: DataFrame, bucket: BucketFn = day_bucket) -> DataFrame:
+    """(case_id, _pairs): how many ``pairs`` (customer_id, _a, _b; _a < _b) of the seller lie strictly inside each window.
+
+    ``windows`` has ``case_id``, ``customer_id``, ``restricted_at`` (L) and ``created_at`` (U).  The number inside is that of the
+    pairs with b < U less those among them with a <= L.  For the latter, the pairs of a seller are numbered by a, so that a <= L
+    means a number below some r.  The range 0 to r is cut at the set bits of r into at most log2(r) blocks of 1, 2, 4, ... numbers;
+    every pair lies in one block of each size.  What is left is to count, within a (seller, block), the
+    pairs with b < U: the same rank query as for single points.  No windows and pairs of a seller are joined.
+    """
+    def rank(queries: DataFrame, time: str, inclusive: bool, points: DataFrame, point: str, *keys: str) -> DataFrame:
+        key, own = F.struct(*keys), "_rank"
+        return count_before(queries, points, query_key=key, query_time=F.col(time), inclusive=F.lit(inclusive),
+                            point_key=key, point_time=F.col(point), bucket=bucket).withColumnRenamed(own, f"_{point.strip('_')}_rank")
+
+    asked = (windows.join(pairs.select("customer_id").distinct(), "customer_id", "left_semi")
+             .select("case_id", "customer_id", "restricted_at", "created_at"))
+    ends = rank(asked, "created_at", False, pairs, "_b", "customer_id").where("_b_rank > 0")
+    started = rank(ends, "restricted_at", True, pairs, "_a", "customer_id")
+
+    numbered = rank(pairs, "_a", False, pairs.withColumnRenamed("_a", "_n"), "_n", "customer_id")
+    bits = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_BITS))).alias("_bit")
+    blocks = (numbered.select("customer_id", "_b", "_n_rank", bits)
+              .select("customer_id", "_b", "_bit", F.expr("shiftright(_n_rank, _bit)").alias("_block")).where("_block % 2 = 0"))
+    cuts = (started.select("case_id", "customer_id", "created_at", "_a_rank", bits)
+            .select("case_id", "customer_id", "created_at", "_bit", (F.expr("shiftright(_a_rank, _bit)") - 1).alias("_block"))
+            .where("_block >= 0 AND _block % 2 = 0"))
+    early = (rank(cuts, "created_at", False, blocks, "_b", "customer_id", "_bit", "_block")
+             .groupBy("case_id").agg(F.sum("_b_rank").alias("_early")))
+    return started.join(early, "case_id", "left").select("case_id", (F.col("_b_rank") - F.coalesce("_early", F.lit(0))).alias("_pairs"))
+
+
 def prior_contact_count(cases_with_bounds: DataFrame, history: DataFrame,
                         bucket: BucketFn = day_bucket) -> DataFrame:
     """Distinct earlier cases of the same seller since the restriction.
@@ -78,8 +129,7 @@ def prior_contact_count(cases_with_bounds: DataFrame, history: DataFrame,
 
     because an id with m points inside the window has m - 1 consecutive pairs there.
     Points in the window are two rank queries of the bucketed sweep.  Pairs only
-    exist for case ids recorded with several creation times, a data defect; they are
-    counted with a range join on the seller against that small pair table.
+    exist for case ids recorded with several creation times, a data defect; ``pairs_inside`` counts them.
     """
     bounds = cases_with_bounds.select("case_id", "customer_id", "created_at", "restricted_at")
     valid = bounds.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull()
@@ -106,11 +156,7 @@ def prior_contact_count(cases_with_bounds: DataFrame, history: DataFrame,
     pairs = (points.withColumn("_next", F.lead("created_at").over(by_id))
              .where(F.col("_next").isNotNull())
              .select("customer_id", F.col("created_at").alias("_a"), F.col("_next").alias("_b")))
-    inside = (valid.alias("v").join(pairs.alias("p"),
-                                    (F.col("v.customer_id") == F.col("p.customer_id"))
-                                    & (F.col("p._a") > F.col("v.restricted_at"))
-                                    & (F.col("p._b") < F.col("v.created_at")))
-              .groupBy(F.col("v.case_id").alias("case_id")).agg(F.count(F.lit(1)).alias("_pairs")))
+    inside = pairs_inside(valid, pairs, bucket)
 
     return (bounds.select("case_id")
             .join(in_window, "case_id", "left")

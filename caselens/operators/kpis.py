@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselens import config as C
@@ -26,20 +26,35 @@ def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
             .join(F.broadcast(right.withColumn("_j", F.lit(1))), "_j").drop("_j"))
 
 
+def _key_sums(column: str, names: dict[str, str]) -> list[Column]:
+    """Sums of ``cases`` by the value of ``column``, and their total; 0 when there are none."""
+    total = F.coalesce(F.sum("cases"), F.lit(0)).cast("long").alias("total")
+    return [total, *[F.coalesce(F.sum(F.when(F.col(column) == key, F.col("cases"))), F.lit(0)).cast("long").alias(name)
+                     for name, key in names.items()]]
+
+
+_CASE_SUMS = {"open": "Sem", "lifted": "Retirou", "kept": "Manteve", "other": "Outros"}
+_VERDICT_SUMS = {v: v for v in C.VERDICTS}
+
+
+def _case_columns() -> list[Column | str]:
+    return ["total", "open", (F.col("total") - F.col("open")).alias("closed"), "lifted", "kept", "other"]
+
+
+def _verdict_columns() -> list[Column | str]:
+    analysed = F.col("imp") + F.col("proc") + F.col("out")
+    shares = [X.percent(F.col(name), F.col("total")).alias(f"{name}_pct") for name in ("inconclusive", "cancelled", "unregulated")]
+    return ["total", "nao", "proc", "imp", analysed.alias("analysed"), "inconclusive", "cancelled", "unregulated",
+            X.percent("nao", "total").alias("nao_pct"), X.percent("proc", "total").alias("proc_pct"),
+            X.percent("imp", "total").alias("imp_pct"), X.percent(analysed, F.col("total")).alias("analysed_pct"), *shares,
+            X.percent(F.col("proc"), analysed).alias("proc_of_analysed_pct"),
+            X.percent(F.col("imp"), analysed).alias("imp_of_analysed_pct")]
+
+
 def case_kpis(resolution_series: DataFrame, months: Sequence[int]) -> DataFrame:
     """Total, open, closed, lifted, kept and other cases over the chosen months."""
     chosen = resolution_series.where(F.col("month").isin(list(months)))
-
-    def key_sum(key):
-        return F.coalesce(F.sum(F.when(F.col("resolution_key") == key, F.col("cases"))), F.lit(0))
-
-    one = chosen.agg(F.coalesce(F.sum("cases"), F.lit(0)).alias("total"), key_sum("Sem").alias("open"),
-                     key_sum("Retirou").alias("lifted"), key_sum("Manteve").alias("kept"),
-                     key_sum("Outros").alias("other"))
-    return one.select(F.lit(months_text(months)).alias("months"),
-                      *[F.col(c).cast("long").alias(c) for c in ("total", "open")],
-                      (F.col("total") - F.col("open")).cast("long").alias("closed"),
-                      *[F.col(c).cast("long").alias(c) for c in ("lifted", "kept", "other")])
+    return chosen.agg(*_key_sums("resolution_key", _CASE_SUMS)).select(F.lit(months_text(months)).alias("months"), *_case_columns())
 
 
 def status_detail_kpis(by_status: DataFrame) -> DataFrame:
@@ -56,25 +71,20 @@ def verdict_kpis(by_verdict: DataFrame, detail_kpis: DataFrame, months: Sequence
     """Verdict counts of the chosen months, the all-month detail counts, and their
     shares of the total (NULL when the total is 0); upheld and rejected also as
     shares of the analysed cases."""
-    chosen = by_verdict.where(F.col("month").isin(list(months)))
+    counts = by_verdict.where(F.col("month").isin(list(months))).agg(*_key_sums("verdict", _VERDICT_SUMS))
+    return _one_row_join(counts, detail_kpis).select(F.lit(months_text(months)).alias("months"), *_verdict_columns())
 
-    def v_sum(v):
-        return F.coalesce(F.sum(F.when(F.col("verdict") == v, F.col("cases"))), F.lit(0)).cast("long").alias(v)
 
-    counts = chosen.agg(F.coalesce(F.sum("cases"), F.lit(0)).cast("long").alias("total"),
-                        v_sum("nao"), v_sum("proc"), v_sum("imp"), v_sum("out"))
-    both = _one_row_join(counts, detail_kpis)
-    analysed = F.col("imp") + F.col("proc") + F.col("out")
-    return both.select(
-        F.lit(months_text(months)).alias("months"), "total", "nao", "proc", "imp",
-        analysed.cast("long").alias("analysed"), "inconclusive", "cancelled", "unregulated",
-        X.percent("nao", "total").alias("nao_pct"), X.percent("proc", "total").alias("proc_pct"),
-        X.percent("imp", "total").alias("imp_pct"), X.percent(analysed, F.col("total")).alias("analysed_pct"),
-        X.percent("inconclusive", "total").alias("inconclusive_pct"),
-        X.percent("cancelled", "total").alias("cancelled_pct"),
-        X.percent("unregulated", "total").alias("unregulated_pct"),
-        X.percent(F.col("proc"), analysed).alias("proc_of_analysed_pct"),
-        X.percent(F.col("imp"), analysed).alias("imp_of_analysed_pct"))
+def kpi_grid(resolution_series: DataFrame, by_verdict: DataFrame, detail_kpis: DataFrame, selections: Sequence[Sequence[int]]) -> DataFrame:
+    """``case_kpis`` and ``verdict_kpis`` of every selection of months, one row each.
+
+    Each month's counts are added to every selection that has the month; a selection without cases keeps its row.
+    """
+    chosen = by_verdict.sparkSession.createDataFrame([(months_text(s), m) for s in selections for m in s], "months string, month int")
+    cases = chosen.join(resolution_series, "month", "left").groupBy("months").agg(*_key_sums("resolution_key", _CASE_SUMS))
+    verdicts = chosen.join(by_verdict, "month", "left").groupBy("months").agg(*_key_sums("verdict", _VERDICT_SUMS))
+    return (cases.select("months", *_case_columns()).withColumnRenamed("total", "case_total")
+            .join(_one_row_join(verdicts, detail_kpis).select("months", *_verdict_columns()).withColumnRenamed("total", "verdict_total"), "months"))
 
 
 def verdict_mix(by_verdict: DataFrame, months=C.REPORT_MONTHS) -> DataFrame:

@@ -147,9 +147,14 @@ def baseline_totals(base: DataFrame) -> DataFrame:
         F.count_distinct(F.when(X.is_upheld("status"), F.col("case_id"))).alias("upheld"))
 
 
+def newest_first(text: str) -> list[Column]:
+    """The order of the record lists: latest day first, then case id and text."""
+    return [F.desc("created_date"), F.asc("case_id"), F.asc(text)]
+
+
 def _latest_texts(fact: DataFrame, text: str, n: int) -> DataFrame:
     rows = fact.where(F.col(text).isNotNull() & (F.col(text) != ""))
-    order = [F.desc("created_date"), F.asc("case_id"), F.asc(text)]
+    order = newest_first(text)
     # Sort-and-limit becomes a per-partition top-n followed by a merge of n rows per partition.
     top = rows.select("created_date", "customer_id", "case_id", text).orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

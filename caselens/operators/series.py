@@ -8,6 +8,7 @@ recounts, so a case counted in two groups stays counted twice.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,6 +61,14 @@ def dense_month_series(counts: DataFrame, label: str, months: Iterable[int] = C.
     return dense_grid(renamed, None, months, keys=["label"])
 
 
+def labelled_grids(by_infraction: DataFrame, by_rule: DataFrame, by_subtype: DataFrame, by_verdict: DataFrame) -> DataFrame:
+    """The grids of the four label counts in one table, told apart by ``source``."""
+    counts = {"cases_by_infraction": (by_infraction, "infraction"), "cases_by_rule": (by_rule, "rule_name"),
+              "cases_by_subtype": (by_subtype, "subtype"), "cases_by_verdict": (by_verdict, "verdict")}
+    rows = [df.select(F.lit(name).alias("source"), F.col(label).alias("label"), "month", "cases") for name, (df, label) in counts.items()]
+    return dense_grid(reduce(DataFrame.unionByName, rows), keys=["source", "label"])
+
+
 def resolution_series(by_resolution_card: DataFrame, months=C.REPORT_MONTHS) -> DataFrame:
     """Four monthly series by outcome key, summed over cards and resolutions."""
     keyed = by_resolution_card.select(X.resolution_key("resolution").alias("resolution_key"), "month", "cases")
@@ -73,6 +82,12 @@ def card_series_by_outcome(by_resolution_card: DataFrame, months=C.REPORT_MONTHS
     return dense_grid(keyed, {"outcome": ("Retirou", "Manteve"), "card_key": C.CARD_KEYS}, months)
 
 
+def card_series_of(by_resolution_card: DataFrame, outcome: str, months=C.REPORT_MONTHS) -> DataFrame:
+    """The card series of one outcome, as (label, month, cases)."""
+    series = card_series_by_outcome(by_resolution_card, months).where(F.col("outcome") == outcome)
+    return series.select(F.col("card_key").alias("label"), "month", "cases")
+
+
 def infraction_top_series(by_infraction: DataFrame, k: int = C.TOP_INFRACTIONS, months=C.REPORT_MONTHS,
                           other: str = C.OTHER_LABEL, on_collision: str = "replace") -> DataFrame:
     """The ``k`` largest infraction types over the month domain, plus a remainder series.

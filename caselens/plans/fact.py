@@ -10,8 +10,8 @@ the lazy plan directly.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from caselens import config as C
 from caselens.functions import columns as X
 from caselens.operators.filters import filter_restrictions, select_cohort
 from caselens.operators.joins import (
+    RESTRICTION_COLUMNS,
     case_complaint_bridge,
     latest_restriction_asof,
     prior_contact_count,
@@ -27,7 +28,7 @@ from caselens.operators.joins import (
 )
 from caselens.operators.temporal import BucketFn, day_bucket
 from caselens.sources import sinks
-from caselens.sources.tables import Sources
+from caselens.sources.tables import REQUIRED_COLUMNS, SOURCE_NAMES, Sources
 
 # Columns of the fact in report order; extra case and complaint columns follow.
 FACT_COLUMNS: tuple[str, ...] = (
@@ -40,7 +41,7 @@ FACT_COLUMNS: tuple[str, ...] = (
 
 
 class FactSchemaError(ValueError):
-    """An extra source column would overwrite another column of the fact."""
+    """A source column has a type that cannot pass through the fact."""
 
 
 Stager = Callable[[DataFrame], DataFrame]
@@ -76,9 +77,9 @@ def case_context(sources: Sources, cohort: C.Cohort = C.CURRENT_COHORT,
     rows = select_cohort(sources.cases, cohort)
     if only_cases is not None:
         rows = rows.join(only_cases.select("case_id"), "case_id", "left_semi")
-    found = latest_restriction_asof(rows, filter_restrictions(sources.restrictions, cohort.infractions),
-                                    bucket=bucket)
-    cases = representative_case_rows(rows).join(found, "case_id", "left")
+    restrictions = filter_restrictions(sources.restrictions, cohort.infractions)
+    found = latest_restriction_asof(rows, restrictions, bucket=bucket)
+    cases = representative_case_rows(rows, restrictions, bucket).join(found, "case_id", "left")
     if stage is not None:
         cases = stage(cases)
     restriction = cases.select(*found.columns)
@@ -88,17 +89,33 @@ def case_context(sources: Sources, cohort: C.Cohort = C.CURRENT_COHORT,
     return CaseContext(rows, cases, restriction, contacts, bridge)
 
 
-def _check_pass_through(sources: Sources) -> None:
-    case_cols = set(sources.cases.columns)
-    clash = [c for c in sources.complaints.columns
-             if c not in ("external_id",) and (c in case_cols or c in FACT_COLUMNS)
-             and c not in ("received_at", "status", "complaint_text", "improvement_text")]
-    if clash:
-        raise FactSchemaError(f"complaint columns {clash} clash with case or fact columns")
-    maps = [f.name for df in (sources.cases, sources.complaints) for f in df.schema.fields
-            if f.dataType.typeName() == "map"]
+def _free_names(df: DataFrame, own: Iterable[str], taken: Iterable[str], prefix: str) -> DataFrame:
+    """``df`` with every column that isn't its ``own`` and whose name is taken renamed to ``<prefix><name>``."""
+    used = {c.lower() for c in (*taken, *df.columns)}
+    for column in df.columns:
+        if column not in own and column.lower() in {c.lower() for c in taken}:
+            name = prefix + column
+            while name.lower() in used:
+                name = prefix + name
+            used.add(name.lower())
+            df = df.withColumnRenamed(column, name)
+    return df
+
+
+def with_free_names(sources: Sources) -> Sources:
+    """The sources with extra case and complaint columns renamed where the fact has a column of that name.
+
+    An extra ``month`` of the cases becomes ``case_month``, an extra ``card`` of the
+    complaints ``complaint_card``, so both pass through beside the fact's own.
+    """
+    own = {name: [c for c, _ in REQUIRED_COLUMNS[name]] for name in SOURCE_NAMES}
+    taken = {*FACT_COLUMNS, *RESTRICTION_COLUMNS, *own["complaints"]}
+    cases = _free_names(sources.cases, own["cases"], taken, "case_")
+    complaints = _free_names(sources.complaints, own["complaints"], {*taken, *cases.columns}, "complaint_")
+    maps = [f.name for df in (cases, complaints) for f in df.schema.fields if f.dataType.typeName() == "map"]
     if maps:
         raise FactSchemaError(f"map columns {maps} cannot pass through the fact's distinct")
+    return replace(sources, cases=cases, complaints=complaints)
 
 
 def derive_fact_columns(joined: DataFrame) -> DataFrame:
@@ -124,9 +141,9 @@ def build_case_fact(sources: Sources, cohort: C.Cohort = C.CURRENT_COHORT,
                     only_cases: DataFrame | None = None) -> DataFrame:
     """One row per case and distinct complaint: the report columns of ``FACT_COLUMNS``
     followed by every other case column, the restriction's key, detection type and
-    reason, and any extra complaint column.  ``only_cases`` limits the fact to the
+    reason, and any extra complaint column (see ``with_free_names``).  ``only_cases`` limits the fact to the
     listed case ids."""
-    _check_pass_through(sources)
+    sources = with_free_names(sources)
     ctx = context or case_context(sources, cohort, bucket, only_cases)
     joined = (ctx.cases
               .join(ctx.contacts, "case_id", "left")

@@ -92,6 +92,7 @@ def report_datasets(fact: DataFrame, base: DataFrame, options: ReportOptions = R
         "baseline_totals": base_totals,
         "latest_messages": messages,
         "latest_improvements": improvements,
+        "dense_month_series": S.labelled_grids(by_inf, by_rule, by_sub, by_verdict),
         "resolution_series": res_series,
         "card_series_by_outcome": S.card_series_by_outcome(by_res_card),
         "infraction_top_series": top_inf,

@@ -2,7 +2,7 @@
 
 ``read_sources`` loads ``cases``, ``restrictions``, ``case_links`` and
 ``complaints`` (Parquet folders or catalog tables), checks that every column the
-jobs need is there with the right type, and stops with one error naming every
+jobs need is there, and stops with one error naming every
 missing column.  Extra columns are kept: they pass through into the fact.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from caselens.functions.columns import is_ascii_digits
 
-_TS = ("timestamp_ntz", "timestamp")
+_TS = ("timestamp_ntz",)
 
 # Columns each job relies on, with the accepted Spark type names.
 REQUIRED_COLUMNS: dict[str, tuple[tuple[str, tuple[str, ...]], ...]] = {
@@ -57,7 +57,7 @@ SOURCE_NAMES: tuple[str, ...] = tuple(REQUIRED_COLUMNS)
 
 
 class SourceSchemaError(ValueError):
-    """A source table lacks a column the jobs need, or has it with another type."""
+    """A source table lacks a column the jobs need."""
 
 
 @dataclass(frozen=True)
@@ -104,17 +104,11 @@ def validate_columns(tables: dict[str, DataFrame], spark: SparkSession) -> DataF
 
 
 def check_columns(tables: dict[str, DataFrame]) -> None:
-    """Raise ``SourceSchemaError`` naming every missing or mistyped required column."""
-    problems = []
-    for table, required in REQUIRED_COLUMNS.items():
-        fields = {f.name: f.dataType.simpleString() for f in tables[table].schema.fields}
-        for column, types in required:
-            if column not in fields:
-                problems.append(f"{table}.{column} is missing")
-            elif fields[column] not in types:
-                problems.append(f"{table}.{column} has type {fields[column]}, expected {' or '.join(types)}")
-    if problems:
-        raise SourceSchemaError("source tables do not fit the jobs: " + "; ".join(problems))
+    """Raise ``SourceSchemaError`` naming every missing required column; ``validate_columns`` reports the types."""
+    missing = [f"{table}.{column} is missing" for table, required in REQUIRED_COLUMNS.items()
+               for column, _ in required if column not in tables[table].columns]
+    if missing:
+        raise SourceSchemaError("source tables do not fit the jobs: " + "; ".join(missing))
 
 
 def read_sources(spark: SparkSession, locations: dict[str, str] | str, check: bool = True) -> Sources:
