@@ -6,11 +6,11 @@ import math
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -23,7 +23,15 @@ KNOWN_WORDS = 400_000
 _ROUNDS = 3
 _FLOOR = 1e-7
 _START = "▁"  # marks the start of a word, as in the vocabulary
-_LETTERS = re.compile(r"[^\W\d_]+")
+_WORDS = re.compile(r"[^\W\d_]+")
+
+
+def _letter_words(text: str) -> list[str]:
+    """The lower-cased runs of letters; signs such as ½ or ² are none."""
+    words = _WORDS.findall(text.lower())
+    if text.isascii() or all(map(str.isalpha, words)):
+        return words
+    return [part for word in words for part in "".join(c if c.isalpha() else " " for c in word).split()]
 
 
 def vocabulary(path: str) -> list[str]:
@@ -106,7 +114,7 @@ class LanguageScorer:
 
         If no language was learned, texts with letters have None and 0.
         """
-        words = _LETTERS.findall((text or "").lower())
+        words = _letter_words(text or "")
         if not words:
             return UNKNOWN, 0.0
         if not self.languages:
@@ -133,7 +141,7 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, id_col: str = "doc_
     def fit(docs: pd.DataFrame) -> pd.DataFrame:
         words: Counter[str] = Counter()
         for text in docs["text"]:
-            words.update(_LETTERS.findall(text.lower()))
+            words.update(_letter_words(text))
         chance = fit_pieces(words, vocabulary(vocabulary_path))
         return pd.DataFrame({"lang": docs["lang"].iloc[0], "piece": list(chance), "p": list(chance.values())})
 
@@ -143,8 +151,8 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, id_col: str = "doc_
     return LanguageScorer(list(table.columns), dict(zip(table.index, map(tuple, table.to_numpy().tolist()))))
 
 
-def predict_languages(docs: DataFrame, scorer: LanguageScorer, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, from the text alone."""
+def _prediction(docs: DataFrame, scorer: LanguageScorer, text_col: str) -> Column:
+    """The language and the score of each text, as a struct."""
     table = docs.sparkSession.sparkContext.broadcast(scorer.pieces)
     languages, model = tuple(scorer.languages), uuid.uuid4().hex
 
@@ -153,5 +161,21 @@ def predict_languages(docs: DataFrame, scorer: LanguageScorer, text_col: str = "
         for texts in batches:
             yield pd.DataFrame([own.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    found = F.pandas_udf(predict, "lang_pred string, score double")(F.col(text_col))
-    return docs.withColumn("_found", found).select("*", "_found.*").drop("_found")
+    return F.pandas_udf(predict, "lang_pred string, score double")(F.col(text_col))
+
+
+def predict_languages(docs: DataFrame, scorer: LanguageScorer, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, from the text alone."""
+    return docs.withColumn("_found", _prediction(docs, scorer, text_col)).select("*", "_found.*").drop("_found")
+
+
+def keep_languages(docs: DataFrame, scorer: LanguageScorer, languages: Sequence[str] | None = None, text_col: str = "text") -> DataFrame:
+    """The rows whose text is in one of ``languages``, or in any learned language if None is given.
+
+    Texts without letters are in no language.  If none was learned, nothing is known about texts with letters, and they stay.
+    Other columns may have any name.
+    """
+    name = f"found_{uuid.uuid4().hex}"
+    found = F.col(f"{name}.lang_pred")
+    fits = found != UNKNOWN if languages is None else found.isin(list(languages))
+    return docs.withColumn(name, _prediction(docs, scorer, text_col)).where(F.coalesce(fits, F.lit(True))).drop(name)

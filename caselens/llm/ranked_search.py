@@ -107,7 +107,8 @@ def best_documents(docs: DataFrame, items: DataFrame, most: int = 20, id_col: st
     wanted = stage(text_terms(_numbered(items, item_col, item_text_col)), "item-terms")
     blocks = max(1, math.ceil(wanted.where("term = ''").count() / BLOCK_ITEMS))
     # The empty term stays: its rows tell the size of every document.
-    asked = wanted.select("term").union(docs.sparkSession.createDataFrame([("",)], "term string")).distinct()
+    # Stored, the terms have a known size: Spark sends them to the documents if they are few, and deals both by term if not.
+    asked = stage(wanted.select("term").union(docs.sparkSession.createDataFrame([("",)], "term string")).distinct(), "asked-terms")
     found = stage(text_terms(_numbered(docs, id_col, text_col)).join(asked, "term", "left_semi"), "postings")
     everything = found.where("term = ''").agg(F.count("*"), F.sum("size")).first()
     n_docs, n_terms = everything[0], everything[1] or 1
