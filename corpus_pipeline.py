@@ -7,25 +7,25 @@ kept, and returns a DataFrame; all but the last return the columns of ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caselens.llm import queries as Q
 from caselens.llm.exact_dedup import drop_exact_duplicates
-from caselens.llm.language_id import UNKNOWN, fit_languages, predict_languages
+from caselens.llm.language_id import fit_languages, keep_languages
 from caselens.llm.packing import pack_documents
 from caselens.llm.simhash import simhash_components
 from caselens.llm.source_mix import mixed_documents
 from caselens.llm.storage import stage
 
+LANGUAGES: tuple[str, ...] | None = None
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with letters, which all count as one of the languages that the labelled ones teach.
+    """Documents that the language model puts in one of ``LANGUAGES``, or in any that the labelled documents teach if that is None.
 
-    Only texts without letters go.  If no document has a label, no language is learned, and
+    Texts without letters go.  If no document has a label, no language is learned, and
     texts with letters stay all the same.
     """
-    scorer = fit_languages(docs, Q.tokenizer_file("piece_bpe_32k.model"))
-    return predict_languages(docs, scorer).where(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select(*docs.columns)
+    return keep_languages(docs, fit_languages(docs, Q.tokenizer_file("piece_bpe_32k.model")), LANGUAGES)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
