@@ -13,11 +13,14 @@ answered by the bucketed sweeps of ``caselens.operators.temporal``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselens.functions.columns import first_external_id, strict_long
 from caselens.operators.temporal import BucketFn, asof_latest, count_before, day_bucket
+from caselens.sources.sinks import stage_table
 
 RESTRICTION_COLUMNS: tuple[str, ...] = (
     "restriction_key", "restricted_at", "infraction_type", "rule_name", "risk_level",
@@ -43,22 +46,32 @@ def representative_case_rows(cohort_rows: DataFrame, restrictions: DataFrame | N
     """
     others = [c for c in cohort_rows.columns if c not in ("case_id", "updated_at")]
     newest = F.struct("updated_at", *others)
-    origin = F.struct("customer_id", "created_at")
-    picked = cohort_rows.groupBy("case_id").agg(F.max(newest).alias("_row"),
-                                                (~F.min(origin).eqNullSafe(F.max(origin))).alias("_differs"))
-    if restrictions is not None:
-        differing = cohort_rows.join(picked.where("_differs").select("case_id"), "case_id", "left_semi").distinct()
-        found = asof_latest(
-            differing, restrictions,
-            query_key=strict_long(F.col("customer_id"), "customer_id"), query_time=F.col("created_at"),
-            point_key=F.col("user_id"), point_time=F.col("restricted_at"),
-            value=F.struct("restricted_at", "restriction_key"), bucket=bucket)
-        chosen = (found.groupBy("case_id").agg(F.max(F.struct(F.col("_best"), newest.alias("_row"))).alias("_r"))
-                  .select("case_id", "_r._row"))
-        picked = picked.where(~F.col("_differs")).select("case_id", "_row").unionByName(chosen)
+    picked = cohort_rows.groupBy("case_id").agg(F.max(newest).alias("_row"))
+    chosen = None if restrictions is None else _rows_by_restriction(cohort_rows, restrictions, newest, bucket)
+    if chosen is not None:
+        picked = picked.join(chosen.select("case_id"), "case_id", "left_anti").unionByName(chosen)
     return picked.select("case_id", *[F.col(f"_row.{c}").alias(c) for c in cohort_rows.columns if c != "case_id"])
 
 
+def _rows_by_restriction(cohort_rows: DataFrame, restrictions: DataFrame, newest: Column, bucket: BucketFn) -> DataFrame | None:
+    """(case_id, _row) of the cases whose rows differ in seller or creation time; None if there are none.
+
+    They are few, and every later step reads the case rows: their rows and the choice are stored, so that no branch repeats the search.
+    """
+    origin = F.struct("customer_id", "created_at")
+    differing = (cohort_rows.groupBy("case_id").agg(F.min(origin).alias("_from"), F.max(origin).alias("_to"))
+                 .where(~F.col("_from").eqNullSafe(F.col("_to"))).select("case_id"))
+    rows = stage_table(cohort_rows.join(differing, "case_id", "left_semi").distinct(), "differing_case_rows")
+    if rows.isEmpty():
+        return None
+    seller = strict_long(F.col("customer_id"), "customer_id")
+    own = restrictions.join(rows.select(seller.alias("user_id")).distinct(), "user_id", "left_semi")
+    found = asof_latest(rows, own, query_key=seller, query_time=F.col("created_at"), point_key=F.col("user_id"),
+                        point_time=F.col("restricted_at"), value=F.struct("restricted_at", "restriction_key"), bucket=bucket)
+    best = found.groupBy("case_id").agg(F.max(F.struct(F.col("_best"), newest.alias("_row"))).alias("_r"))
+    return stage_table(best.select("case_id", "_r._row"), "chosen_case_rows")
+
+
 def latest_restriction_asof(cohort_rows: DataFrame, restrictions: DataFrame,
                             bucket: BucketFn = day_bucket) -> DataFrame:
     """One row per distinct case_id with the restriction columns of the seller's latest
@@ -107,13 +120,13 @@ def pairs_inside(windows: DataFrame, pairs: DataFrame, bucket: BucketFn = day_bu
     cuts = (started.select("case_id", "customer_id", "created_at", "_a_rank", bits)
             .select("case_id", "customer_id", "created_at", "_bit", (F.expr("shiftright(_a_rank, _bit)") - 1).alias("_block"))
             .where("_block >= 0 AND _block % 2 = 0"))
-    early = (rank(cuts, "created_at", False, blocks, "_b", "customer_id", "_bit", "_block")
-             .groupBy("case_id").agg(F.sum("_b_rank").alias("_early")))
-    return started.join(early, "case_id", "left").select("case_id", (F.col("_b_rank") - F.coalesce("_early", F.lit(0))).alias("_pairs"))
+    early = rank(cuts, "created_at", False, blocks, "_b", "customer_id", "_bit", "_block").select("case_id", (-F.col("_b_rank")).alias("_n"))
+    return (started.select("case_id", F.col("_b_rank").alias("_n")).unionByName(early)
+            .groupBy("case_id").agg(F.sum("_n").alias("_pairs")))
 
 
-def prior_contact_count(cases_with_bounds: DataFrame, history: DataFrame,
-                        bucket: BucketFn = day_bucket) -> DataFrame:
+def prior_contact_count(cases_with_bounds: DataFrame, history: DataFrame, bucket: BucketFn = day_bucket,
+                        stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Distinct earlier cases of the same seller since the restriction.
 
     ``cases_with_bounds`` has one row per case: ``case_id``, ``customer_id``,
@@ -130,6 +143,7 @@ def prior_contact_count(cases_with_bounds: DataFrame, history: DataFrame,
     because an id with m points inside the window has m - 1 consecutive pairs there.
     Points in the window are two rank queries of the bucketed sweep.  Pairs only
     exist for case ids recorded with several creation times, a data defect; ``pairs_inside`` counts them.
+    Its steps read the pairs several times; ``stage`` stores them first, and without any pair the steps are left out.
     """
     bounds = cases_with_bounds.select("case_id", "customer_id", "created_at", "restricted_at")
     valid = bounds.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull()
@@ -156,7 +170,12 @@ def prior_contact_count(cases_with_bounds: DataFrame, history: DataFrame,
     pairs = (points.withColumn("_next", F.lead("created_at").over(by_id))
              .where(F.col("_next").isNotNull())
              .select("customer_id", F.col("created_at").alias("_a"), F.col("_next").alias("_b")))
-    inside = pairs_inside(valid, pairs, bucket)
+    if stage is not None:
+        pairs = stage(pairs)
+    if stage is not None and pairs.isEmpty():
+        inside = in_window.select("case_id", F.lit(0).alias("_pairs")).limit(0)
+    else:
+        inside = pairs_inside(valid, pairs, bucket)
 
     return (bounds.select("case_id")
             .join(in_window, "case_id", "left")

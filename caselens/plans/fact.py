@@ -72,7 +72,7 @@ def case_context(sources: Sources, cohort: C.Cohort = C.CURRENT_COHORT,
     The per-case rows (representative row joined to its restriction) feed the contact
     count, the complaint bridge and the fact, and the contact count reads them several
     times; ``stage`` stores them once so none of those branches repeats the cohort
-    scans and the as-of sweep.  ``stage=None`` keeps everything one lazy plan.
+    scans and the as-of sweep.  With ``stage=None`` they stay a lazy plan.
     """
     rows = select_cohort(sources.cases, cohort)
     if only_cases is not None:
@@ -84,7 +84,7 @@ def case_context(sources: Sources, cohort: C.Cohort = C.CURRENT_COHORT,
         cases = stage(cases)
     restriction = cases.select(*found.columns)
     bounds = cases.select("case_id", "customer_id", "created_at", "restricted_at")
-    contacts = prior_contact_count(bounds, sources.cases, bucket=bucket)
+    contacts = prior_contact_count(bounds, sources.cases, bucket, stage)
     bridge = case_complaint_bridge(cases.select("case_id"), sources.case_links, sources.complaints, with_id=False)
     return CaseContext(rows, cases, restriction, contacts, bridge)
 
