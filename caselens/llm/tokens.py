@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 from caselens.llm.worker import kept
 
-KNOWN_WORDS = 1_000_000
-SLICE_BYTES = 8 << 20
+KNOWN_WORDS = 500_000
+SLICE_BYTES = 4 << 20
 _AT_ONCE = 5_000  # the library needs about a kilobyte for each string of a call
 
 # A text that can't be cut at its spaces without changing ids: three or more white
