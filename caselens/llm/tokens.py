@@ -24,6 +24,10 @@ _AT_ONCE = 5_000  # the library needs about a kilobyte for each string of a call
 # characters in a row, two at the end, or the mark that the cut uses.
 _UNCUT = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{3}|[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}$|\x00"
 
+# A letter and the ASCII sign after it, but no apostrophe, which may belong to the word.
+# Letters outside Latin-1 aren't cut off: some gain a combining mark in lower case.
+_SIGN_AFTER_LETTER = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
+
 # Values of several texts one after the other, and how many each text has.
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -72,10 +76,11 @@ class ByWord:
     """Works out texts of a tokenizer word by word: ``work`` gives the values of whole strings.
 
     Encoding a word costs far more than looking it up, and most words repeat.  A text
-    is therefore cut before every space, and each distinct part is worked out once.
-    This is exact for tokenizers that split texts at white space and join a
-    single space at most to the word after it, as byte-level and word-end vocabularies
-    do; the few texts whose runs of white space would be cut too, and those that hold
+    is therefore cut before every space, its distinct parts also between a letter and
+    the punctuation after it, and what is left is worked out once.
+    This is exact for tokenizers that split texts at white space and between letters
+    and other signs, and join a single space at most to the word after it, as
+    byte-level and word-end vocabularies do; the few texts whose runs of white space would be cut too, and those that hold
     the string of a special token, are worked out whole.
     """
 
@@ -89,8 +94,8 @@ class ByWord:
         whole = pc.match_substring_regex(texts, self.uncut)
         cut = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), " ", "\0 "), "\0")
         parts = cut.flatten().dictionary_encode()
-        rows, known = self.known.rows(parts.dictionary.cast(pa.large_string())), self.known
-        flat, lengths = take_ragged(known.values, np.cumsum(known.sizes), known.sizes, rows[parts.indices.to_numpy()])
+        values, sizes = self._parts(parts.dictionary.cast(pa.large_string()))
+        flat, lengths = take_ragged(values, np.cumsum(sizes), sizes, parts.indices.to_numpy())
         ends = np.concatenate(([0], np.cumsum(lengths)))[cut.offsets.to_numpy()]
         counts = np.diff(ends)
         if not (odd := np.flatnonzero(whole.to_numpy(zero_copy_only=False))).size:
@@ -101,6 +106,14 @@ class ByWord:
             pieces[i] = own
         return np.concatenate(pieces), np.fromiter(map(len, pieces), np.int64, len(pieces))
 
+    def _parts(self, parts: pa.Array) -> Ragged:
+        """The values of distinct parts of texts, from those of their words and punctuation."""
+        cut = pc.split_pattern(pc.replace_substring_regex(parts, _SIGN_AFTER_LETTER, "\\1\0\\2"), "\0")
+        words, known = cut.flatten().dictionary_encode(), self.known
+        rows = known.rows(words.dictionary.cast(pa.large_string()))
+        values, lengths = take_ragged(known.values, np.cumsum(known.sizes), known.sizes, rows[words.indices.to_numpy()])
+        return values, np.diff(np.concatenate(([0], np.cumsum(lengths)))[cut.offsets.to_numpy()])
+
 
 def special_strings(tokenizer: Tokenizer) -> list[str]:
     """The strings that the tokenizer takes for one token wherever a text holds them."""

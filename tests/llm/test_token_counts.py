@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from caselens.llm.token_counts import TokenCounter, count_tokens
+from caselens.llm.tokens import TextEncoder
 
 PIECES = ["a", "aa", "A", " ", "  ", "\n", "\t", "é", "é", "1", "23", "'s", "'LL", ".", "!!", "<|endoftext|>", "<|ENDOFTEXT|>", "\0", "½", "中文", "ß", "İ", "_", "😀", "the", "ing"]
 
@@ -28,3 +29,13 @@ def test_every_row_has_its_count(spark):
     got = sorted(map(tuple, count_tokens(docs, path).collect()), key=str)
     assert got == sorted([(1, 15, 5), (1, 15, 5), (2, 0, 0), (3, 0, 0), (4, 120_000, 40_000), (None, 3, 1)], key=str)
     assert count_tokens(docs.limit(0), path).count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_cut_from_punctuation_keep_their_ids(name):
+    encoder, rng = TextEncoder(f"{os.environ['TOKENIZER_DIR']}/{name}"), np.random.default_rng(6)
+    signs = [" ", " ", "ab", "é", "ß", "İ", "'s", "'", ".", ",", ";", "_", "<", "̸", "̇", "7", "½", "中", "\n", "\t"]
+    texts = ["".join(rng.choice(signs, rng.integers(0, 12))) for _ in range(3000)]
+    ids, counts = encoder.encode(pa.array(texts))
+    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert counts.tolist() == list(map(len, want)) and ids.tolist() == [i for one in want for i in one]
