@@ -22,6 +22,7 @@ from caselens.operators import breakdowns as B
 from caselens.operators import kpis as K
 from caselens.operators import lists as L
 from caselens.operators import metrics as M
+from caselens.operators import monitoring as W
 from caselens.operators import series as S
 from caselens.operators.filters import filter_restrictions, search_messages, select_cohort, slice_series
 from caselens.operators.joins import case_complaint_bridge as bridge_cases
@@ -396,6 +397,28 @@ def rule_dispute_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return B.rule_dispute_rates(filter_restrictions(src.restrictions), context.restriction, fact)
 
 
+def rule_surge_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days on which a detection rule draws far more cases than in the four weeks before."""
+    return W.rule_surge_alerts(_fact(spark, sf_dir))
+
+
+def team_backlog_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per team and day, cases opened, closed and still open, with their age."""
+    columns = ["case_id", "infraction_type", "created_date", "updated_date", "resolution"]
+    return W.team_backlog_daily(_fact(spark, sf_dir).select(*columns))
+
+
+def contact_escalation_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month, channel and outcome, the share of contacts that a regulator case of the same seller follows."""
+    src = _sources(spark, sf_dir)
+    return W.contact_escalation_rates(src.cases, P.case_context(src).cases)
+
+
+def topic_gap_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ranked words and phrases of the complaints that no keyword topic catches."""
+    return W.topic_gap_terms(_fact(spark, sf_dir, staged=False))
+
+
 def verdict_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly split of analysed cases."""
     return K.verdict_mix(M.cases_by_verdict(_fact(spark, sf_dir, staged=False)))

@@ -78,22 +78,26 @@ def approx_cases_by_verdict(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
             .agg(F.approx_count_distinct("case_id", rsd=rsd).cast("long").alias("cases_approx")))
 
 
-def tag_topics(fact: DataFrame, topics=C.DEFAULT_TOPICS, text: str = "complaint_text") -> DataFrame:
-    """Distinct (case_id, topic) for every topic with a keyword in the lower-cased text.
-
-    One scan: each row builds the array of its topics and explodes it, which gives
-    the same rows as a union of one filter per topic.
-    """
-    t = F.lower(F.col(text))
+def topics_hit(low: Column, topics=C.DEFAULT_TOPICS) -> Column:
+    """The topics with a keyword in a lower-cased text, as an array."""
     hits = []
     for topic, words in topics:
         cond = None
         for w in words:
-            c = t.contains(w)
+            c = low.contains(w)
             cond = c if cond is None else (cond | c)
         hits.append(F.when(cond, F.lit(topic)))
+    return F.array_compact(F.array(*hits))
+
+
+def tag_topics(fact: DataFrame, topics=C.DEFAULT_TOPICS, text: str = "complaint_text") -> DataFrame:
+    """Distinct (case_id, topic) for every topic with a keyword in the lower-cased text.
+
+    One scan: each row builds the array of its topics and explodes it, which gives
+    the same rows as a union of one filter per topic.
+    """
     return (fact.where(F.col(text).isNotNull())
-            .select("case_id", F.explode(F.array_compact(F.array(*hits))).alias("topic"))
+            .select("case_id", F.explode(topics_hit(F.lower(F.col(text)), topics)).alias("topic"))
             .distinct())
 
 
