@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from caselens import config as C
 from caselens.operators import audits as A
 from caselens.operators import breakdowns as B
+from caselens.operators import disputes as D
 from caselens.operators import kpis as K
 from caselens.operators import lists as L
 from caselens.operators import metrics as M
 from caselens.operators import monitoring as W
+from caselens.operators import risk
 from caselens.operators import series as S
 from caselens.operators.filters import filter_restrictions, search_messages, select_cohort, slice_series
 from caselens.operators.joins import case_complaint_bridge as bridge_cases
@@ -122,6 +124,17 @@ def complaint_match_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.complaint_match_audit(select_cohort(src.cases, C.CURRENT_COHORT), src.cases, clean_links(src.case_links), src.complaints)
 
 
+def dispute_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cases joined into disputes by the complaints they share, so that each dispute can be counted once."""
+    src = _sources(spark, sf_dir)
+    return D.dispute_groups(src.cases, clean_links(src.case_links), src.complaints)
+
+
+def open_complaint_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that each undecided complaint is upheld, so that likely losses are handled first."""
+    return risk.open_complaint_risk(_sources(spark, sf_dir).complaints)
+
+
 def seller_contact_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per seller and day, cases opened and in-scope restrictions applied."""
     src = _sources(spark, sf_dir)
