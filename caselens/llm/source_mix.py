@@ -20,10 +20,10 @@ def cube_flight(size: np.ndarray, chance: np.ndarray, rng: np.random.Generator)
 
     Three open units always allow a direction that changes neither sum.  The chances
     move along it, one way or the other with the odds that keep each expectation, until one
-    of them is decided.
+    of them is decided.  Chances within a rounding error of 0 or 1 count as decided.
     """
-    chance = chance.copy()
-    waiting = np.flatnonzero((chance > _EXACT) & (chance < 1 - _EXACT))[::-1].tolist()
+    chance = np.where(np.abs(chance - np.round(chance)) <= _EXACT, np.round(chance), chance)
+    waiting = np.flatnonzero((chance > 0) & (chance < 1))[::-1].tolist()
     size, open_units = size.astype(float).tolist(), []
     value = chance.tolist()
     draws = iter(rng.random(len(waiting) + 1).tolist())
