@@ -65,7 +65,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     alone = marked.where("NOT maybe").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
     rest = marked.where("maybe").select("id", "chars", "digest")
     groups = rest.groupBy("digest").agg(F.count("*").alias("group_size"), F.max(F.struct("chars", F.bitwise_not("id").alias("order"))).alias("best"))
-    together = rest.join(groups, "digest").select("id", F.bitwise_not("best.order").alias("keep_id"), "group_size", "digest")
+    # Stored first, so that the join can broadcast few groups, or split the rows of a frequent text.
+    together = rest.join(stage(groups, "groups"), "digest").select("id", F.bitwise_not("best.order").alias("keep_id"), "group_size", "digest")
     return alone.unionByName(together).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))
