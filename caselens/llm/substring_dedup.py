@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_BYTES = 4 << 20
+# Text whose hashes one bucket compares in memory, which takes about six times as much.
+BUCKET_BYTES = 32 << 20
 # An odd base has an inverse modulo 2**64, so windows at any place can be brought to one power.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -146,13 +148,14 @@ def repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id",
     and probes them with every run of that many words.  The second extends each hit: the windows that hold one are compared
     whole, by 64-bit hashes, and their union is the longest exact repeats.  Documents travel in
     groups of about ``group_bytes``, which send only distinct hashes, so neither a frequent
-    passage nor many copies gather in one task.
+    passage nor many copies gather in one task.  Hashes meet in buckets, whose number grows with the text, so a
+    task's memory doesn't.
     """
     block = (window + 1) // 2
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, math.ceil(size / group_bytes))
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BUCKET_BYTES))
     groups = rows.withColumn("g", F.pmod(F.xxhash64("id", F.substring("text", 1, 64)), F.lit(count).cast("long")))
 
     def probe(docs: pd.DataFrame) -> pd.DataFrame:
