@@ -21,8 +21,11 @@ REMEMBERED_LETTERS = 200
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-# Names that announce a credential, in wider use than the fixed pattern's, and the value after them.
-_CONTEXT = re.compile(r"""(?:passphrase|passcode|password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)["']?\s{0,3}(?:[:=]|is\b)\s{0,3}["']?([^\s"'<>,;]{8,})""", re.I | re.A)
+# Names that announce a credential, in wider use than the fixed pattern's, and the value after them: up to the
+# closing quote of the line if it is assigned in quotes, otherwise up to white space or punctuation.
+_CONTEXT = re.compile(r"""(?:passphrase|passcode|password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)["']?\s{0,3}
+    (?:[:=]\s{0,3}(?:"(?P<double>[^"\r\n]{8,})"|'(?P<single>[^'\r\n]{8,})')|(?:[:=]|is\b)\s{0,3}["']?(?P<bare>[^\s"'<>,;]{8,}))""", re.I | re.A | re.X)
+_PROSE_MARKS = str.maketrans("", "", ".,;:!?()'’-")
 _CONTEXT_NAMES = ("pass", "pwd", "secret", "token", "key", "credential", "auth")
 
 # Frequent words in passwords and in placeholder values, most frequent first.
@@ -93,7 +96,15 @@ _remembered = lru_cache(maxsize=100_000)(guesses_log10)
 
 
 def _cost(value: str, folder: str | None) -> float:
-    return (_remembered if len(value) <= REMEMBERED_LETTERS else guesses_log10)(value, folder)
+    """The guesses for a value in credential context.
+
+    Of a quoted value with white space only the parts that aren't plain words count, since a sentence
+    can't be told from a phrase made of words.
+    """
+    parts = value.split()
+    if len(parts) > 1:
+        parts = [p for p in parts if (word := p.translate(_PROSE_MARKS)) and not word.isalpha()]
+    return sum((_remembered if len(p) <= REMEMBERED_LETTERS else guesses_log10)(p, folder) for p in parts)
 
 
 def secret_spans(text: str | None, min_guesses_log10: float = MIN_GUESSES_LOG10, folder: str | None = None) -> list[tuple[str, int, int]]:
@@ -113,8 +124,9 @@ def secret_spans(text: str | None, min_guesses_log10: float = MIN_GUESSES_LOG10,
         found += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
     if any(name in low for name in _CONTEXT_NAMES):
         known = list(found)
-        found += [("guess", m.start(1), m.end(1)) for m in _CONTEXT.finditer(text)
-                  if not any(a <= m.start(1) and m.end(1) <= b for _, a, b in known) and _cost(m[1], folder) >= min_guesses_log10]
+        values = [(m[m.lastgroup], *m.span(m.lastgroup)) for m in _CONTEXT.finditer(text)]
+        found += [("guess", start, end) for value, start, end in values
+                  if not any(a <= start and end <= b for _, a, b in known) and _cost(value, folder) >= min_guesses_log10]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
