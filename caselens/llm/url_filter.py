@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 16
-ALLOWED_WEIGHT = 4.0
+ALLOWED_WEIGHT = 8.0
 NGRAMS = (3, 4, 5)
 
 # Made-up labelled URLs: hosts whose names promise ordinary reading, and hosts that advertise,
-# track, gamble, or sell pills, adult content, loans or copies.
+# track, gamble, or sell pills, adult content, loans or copies.  The last ones of each list share their hosts, so only
+# their paths tell them apart.
 ALLOWED_URLS = """
 https://www.weather-station.example.com/en/12
 http://mother-earth.example.org/en/481
@@ -61,6 +62,32 @@ https://www.tender-plants.example.com/fr/857
 http://clothes-mending.example.org/en/290
 https://www.old-churches.example.net/es/518/
 https://blog.sandy-beaches.example.com/en/74
+https://www.city-library.example.org/opening-hours/12
+https://www.city-library.example.org/reading-list/2024
+http://weather-station.example.com/forecast/today.html
+http://weather-station.example.com/history/storms
+https://forum.open-science.example.net/threads/physics-question/7
+https://forum.open-science.example.net/users/profile/31
+https://blog.garden-notes.example.org/2023/05/planting-tomatoes
+https://blog.garden-notes.example.org/tags/winter-vegetables
+https://www.evening-news.example.net/politics/article-118.html
+https://www.evening-news.example.net/sport/football-results
+http://m.sailing-diary.example.net/photos/harbour/4
+http://m.sailing-diary.example.net/about/contact
+https://www.public-health.example.org/advice/children/vaccines
+https://www.public-health.example.org/research/statistics.pdf
+https://village-hall.example.com/events/march/concert.html
+https://www.county-council.example.org/meetings/agenda.html
+http://alpine-club.example.net/routes/summit-ridge.html
+https://university-press.example.com/catalogue/linguistics/index.html
+https://small-farms.example.org/market/prices/wheat
+https://chess-players.example.net/games/openings/sicilian
+https://www.railway-timetable.example.com/stations/north/platforms
+http://folk-songs.example.org/lyrics/ballads/miller.html
+https://kitchen-table.example.com/recipes/bread/sourdough
+https://www.law-reports.example.net/cases/appeal/2019
+https://maps-and-atlases.example.org/collection/europe
+https://software-manual.example.com/docs/install/linux.html
 """.split()
 BLOCKED_URLS = """
 https://www.casino-royal.example.com/en/12
@@ -103,6 +130,20 @@ https://www.clickbait-ads.example.com/en/15?page=2
 http://blog.miracle-pills.example.org/de/648
 https://xxx-free.example.net/en/492
 https://www.spam-links-farm.example.com/fr/857
+https://www.city-library.example.org/casino-bonus/12
+https://www.city-library.example.org/online-casino/2024
+http://weather-station.example.com/cheap-viagra/today.html
+http://weather-station.example.com/diet-pills/order
+https://forum.open-science.example.net/threads/free-spins-casino/7
+https://forum.open-science.example.net/xxx-video/31
+https://blog.garden-notes.example.org/2023/05/payday-loans
+https://blog.garden-notes.example.org/tags/adult-dating
+https://www.evening-news.example.net/porn-video/clip-118.html
+https://www.evening-news.example.net/poker-bets/jackpot
+http://m.sailing-diary.example.net/adult-cams/live/4
+http://m.sailing-diary.example.net/replica-watches/cheap
+https://www.public-health.example.org/pills-online/cheap-meds
+https://www.public-health.example.org/sports-betting/bonus.html
 """.split()
 
 
@@ -126,7 +167,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     """The longest rule that fits, as a struct (verdict, rule); NULL if none does."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<verdict: string, rule: string>")
     for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
         fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
         found = F.when(fits, F.struct(F.lit(rule.verdict).alias("verdict"), F.lit(rule.host + rule.path).alias("rule"))).otherwise(found)
