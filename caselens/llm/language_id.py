@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import math
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -20,6 +21,8 @@ UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 60
 PART_LETTERS = 30
 KNOWN_WORDS = 400_000
+_PARTS_AT_ONCE = 5_000  # parts of words scored together
+_LETTERS_AT_ONCE = 1 << 19  # texts whose new words are scored together
 _ROUNDS = 3
 _FLOOR = 1e-7
 _START = "▁"  # marks the start of a word, as in the vocabulary
@@ -80,24 +83,40 @@ class LanguageScorer:
 
     def __init__(self, languages: list[str], pieces: dict[str, tuple[float, ...]]):
         self.languages, self.pieces = languages, pieces
-        self.longest = max(map(len, pieces), default=1)
+        by_length: dict[int, list[str]] = {1: []}
+        for piece in pieces:
+            by_length.setdefault(len(piece), []).append(piece)
+        # Of each length the pieces and their chances; the last row is that of any other string.
+        self.by_length = {size: (pa.array(same, pa.string()), np.array([*map(pieces.get, same), [_FLOOR if size == 1 else 0.0] * len(languages)]))
+                          for size, same in sorted(by_length.items(), reverse=True)}
         self.known: dict[str, int] = {}
         self.rows: np.ndarray = np.empty((1024, len(languages)))
 
-    def word(self, word: str) -> list[float]:
-        """The forward algorithm: ``ways[i]`` sums the probability of all cuts of the first i letters."""
-        total = [0.0] * len(self.languages)
-        floor = (_FLOOR,) * len(self.languages)
-        for part in _parts(word):
-            ways = [[1.0] * len(self.languages)]
-            for end in range(1, len(part) + 1):
-                here = [0.0] * len(self.languages)
-                for start in range(max(0, end - self.longest), end):
-                    p = self.pieces.get(part[start:end]) or (floor if end - start == 1 else None)
-                    if p:
-                        here = [h + w * q for h, w, q in zip(here, ways[start], p)]
-                ways.append(here)
-            total = [t + math.log(w) for t, w in zip(total, ways[-1])]
+    def _ways(self, parts: list[str]) -> np.ndarray:
+        """The probability of all cuts of each part in every language; the longest part stands first.
+
+        The forward algorithm, for all parts at once: ``ways[i]`` sums the probability of all cuts of the first i letters
+        of the parts that have as many.
+        """
+        lengths, letters = np.fromiter(map(len, parts), np.int64, len(parts)), pa.array(parts, pa.string())
+        ways = [np.ones((len(parts), len(self.languages)))]
+        for end in range(1, lengths[0] + 1):
+            reach = int(np.count_nonzero(lengths >= end))
+            here = np.zeros((reach, len(self.languages)))
+            for size, (same, chances) in self.by_length.items():
+                if size <= end:
+                    found = pc.index_in(pc.utf8_slice_codeunits(letters.slice(0, reach), end - size, end), value_set=same)
+                    here += ways[end - size][:reach] * chances.take(pc.fill_null(found, len(same)).to_numpy(), axis=0)
+            ways.append(here)
+        return np.concatenate([ways[length][np.count_nonzero(lengths > length):] for length in range(lengths[0], 0, -1)])
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """The log likelihood of each word in every language, a row per word."""
+        total = np.zeros((len(words), len(self.languages)))
+        parts = sorted(((row, part) for row, word in enumerate(words) for part in _parts(word)), key=lambda p: -len(p[1]))
+        for at in range(0, len(parts), _PARTS_AT_ONCE):
+            rows, some = zip(*parts[at:at + _PARTS_AT_ONCE])
+            np.add.at(total, list(rows), np.log(self._ways(some)))
         return total
 
     def learn(self, words: set[str]) -> None:
@@ -105,25 +124,41 @@ class LanguageScorer:
             self.known.clear()
         while len(self.known) + len(words) > len(self.rows):
             self.rows = np.concatenate([self.rows, np.empty_like(self.rows)])
-        for word in [w for w in words if w not in self.known]:
-            self.rows[len(self.known)] = self.word(word)
-            self.known[word] = len(self.known)
+        if new := [w for w in words if w not in self.known]:
+            self.rows[len(self.known):len(self.known) + len(new)] = self.score(new)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
 
     def predict(self, text: str | None) -> tuple[str | None, float]:
         """(language, its posterior probability among the learned ones); ``und`` and 0 without letters.
 
         If no language was learned, texts with letters have None and 0.
         """
-        words = _letter_words(text or "")
-        if not words:
-            return UNKNOWN, 0.0
-        if not self.languages:
-            return None, 0.0
-        self.learn(set(words))
-        score = self.rows[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(axis=0)
-        odds = np.exp(score - score.max())
-        best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+        return next(self.predict_all([text]))
+
+    def predict_all(self, texts: Iterable[str | None]) -> Iterator[tuple[str | None, float]]:
+        """``predict`` for each text; the new words of many texts are scored together."""
+        waiting, letters = [], 0
+        for text in texts:
+            waiting.append(_letter_words(text or ""))
+            letters += len(text or "")
+            if letters > _LETTERS_AT_ONCE:
+                yield from self._predict(waiting)
+                waiting, letters = [], 0
+        yield from self._predict(waiting)
+
+    def _predict(self, texts: list[list[str]]) -> Iterator[tuple[str | None, float]]:
+        if self.languages:
+            self.learn(set().union(*texts))
+        for words in texts:
+            if not words:
+                yield UNKNOWN, 0.0
+            elif not self.languages:
+                yield None, 0.0
+            else:
+                score = self.rows[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(axis=0)
+                odds = np.exp(score - score.max())
+                best = int(odds.argmax())
+                yield self.languages[best], float(odds[best] / odds.sum())
 
 
 def fit_languages(labelled: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -159,7 +194,7 @@ def _prediction(docs: DataFrame, scorer: LanguageScorer, text_col: str) -> Colum
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = kept(("languages", model), lambda: LanguageScorer(list(languages), table.value))
         for texts in batches:
-            yield pd.DataFrame([own.predict(t) for t in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame(own.predict_all(texts), columns=["lang_pred", "score"])
 
     return F.pandas_udf(predict, "lang_pred string, score double")(F.col(text_col))
 
