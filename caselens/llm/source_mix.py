@@ -145,12 +145,18 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...], most: int = 3, id_co
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...], most: int = 3, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source") -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as ``mix_copies`` says, the columns unchanged."""
+    """``docs`` as the mix takes them: each row as often as ``mix_copies`` says, the columns unchanged.
+
+    Rows that share id, source and size are taken equally often or some of them once more, so two numbers say how often for all.
+    One struct holds the three, as it equals itself even around NULL: join and window then need the same partitions, and the texts
+    are shuffled once.
+    """
     copies = mix_copies(docs, weights, most, id_col, text_col, source_col)
-    nth = Window.partitionBy("id").orderBy("source", "size")
-    copies = copies.withColumn("nth", F.row_number().over(nth)).where("copies > 0").select("id", "nth", "copies")
-    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0))
-    rows = (docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
-            .withColumn("nth", F.row_number().over(nth)).select(F.col("id").alias("own"), F.col("nth").alias("own_nth"), "row"))
-    taken = rows.join(copies, F.col("own").eqNullSafe(F.col("id")) & (F.col("own_nth") == F.col("nth")))
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+    least = F.min("copies")
+    taken = copies.groupBy(F.struct("id", "source", "size").alias("key")).agg(least.alias("least"), (F.sum("copies") - least * F.count("*")).alias("more"))
+    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")).alias("own"))
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    found = (rows.join(taken.where("least + more > 0"), F.col("own") == F.col("key"))
+             .select("row", (F.col("least") + (nth <= F.col("more")).cast("int")).cast("int").alias("copies")).where("copies > 0"))
+    return found.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
